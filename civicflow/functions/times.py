@@ -14,19 +14,11 @@ def parse_export_time(c: Column) -> Column:
     """Parse export time text to a zoneless timestamp; anything not in the exact form, or impossible, is NULL.
 
     The shape is checked first (upper-case AM/PM, single spaces, nothing around it); the strict parser then
-    rejects impossible calendar dates such as 02/30 and hours outside 1-12.  The result is built from the
-    parsed fields, so it does not depend on the session time zone.
+    rejects impossible calendar dates such as 02/30 and hours outside 1-12.  Jobs run with the session time zone
+    at UTC (see ``civicflow.session``), where the parsed instant and the wall-clock value coincide.
     """
-    shaped = F.when(c.rlike(EXPORT_TIME_SHAPE), c)
-    parts = F.regexp_extract_all(shaped, F.lit(r"([0-9]+)"), 1)
-    ok = F.try_to_timestamp(shaped, F.lit(EXPORT_TIME_PATTERN)).isNotNull()
-    hour12 = parts[3].cast("int") % 12
-    hour = F.when(F.substring(shaped, -2, 2) == "PM", hour12 + 12).otherwise(hour12)
-    built = F.try_make_timestamp_ntz(
-        parts[2].cast("int"), parts[0].cast("int"), parts[1].cast("int"),
-        hour, parts[4].cast("int"), parts[5].cast("int"),
-    )
-    return F.when(ok, built)
+    parsed = F.try_to_timestamp(F.when(c.rlike(EXPORT_TIME_SHAPE), c), F.lit(EXPORT_TIME_PATTERN))
+    return parsed.cast("timestamp_ntz")
 
 
 def first_year_in_name(name: Column) -> Column:

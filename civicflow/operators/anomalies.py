@@ -78,3 +78,43 @@ def combine_flags(rule_flags: DataFrame, outliers: DataFrame, stored: DataFrame)
 def save_anomalies(existing: DataFrame, new_flags: DataFrame) -> DataFrame:
     """Upsert new flags by key; flags of keys not newly flagged stay unchanged."""
     return upsert_by_key(existing.select(*ANOMALY_COLUMNS), new_flags.select(*ANOMALY_COLUMNS))
+
+
+# Reference SQL (DuckDB) for the rule detectors at the default as_of.
+MISSING_LOCATION_SQL = """
+SELECT unique_key, 'missing_location' AS anomaly_reason, created_date, closed_date, latitude, longitude
+FROM service_requests WHERE latitude IS NULL OR longitude IS NULL
+"""
+
+LONG_OPEN_CASE_SQL = """
+SELECT unique_key, 'long_open_case' AS anomaly_reason, created_date, closed_date, latitude, longitude
+FROM service_requests
+WHERE closed_date IS NULL AND created_date <= TIMESTAMP '2025-03-01 00:00:00' - INTERVAL 91 DAY
+"""
+
+ANOMALY_RULE_FLAGS_SQL = """
+SELECT unique_key,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_location' ELSE 'long_open_case' END
+         AS anomaly_reason,
+       created_date, closed_date, latitude, longitude
+FROM service_requests
+WHERE latitude IS NULL OR longitude IS NULL
+   OR (closed_date IS NULL AND created_date <= TIMESTAMP '2025-03-01 00:00:00' - INTERVAL 91 DAY)
+"""
+
+ANOMALY_FLAGS_ALL_REASONS_SQL = f"""
+SELECT * FROM ({MISSING_LOCATION_SQL}) UNION SELECT * FROM ({LONG_OPEN_CASE_SQL})
+"""
+
+LOCATION_FEATURES_SQL = """
+SELECT unique_key, latitude, longitude, coalesce(latitude::DOUBLE, 0.0) AS feature_lat,
+       coalesce(longitude::DOUBLE, 0.0) AS feature_lon
+FROM service_requests
+"""
+
+SAVE_ANOMALIES_SQL = f"""
+WITH new AS ({ANOMALY_RULE_FLAGS_SQL})
+SELECT unique_key, anomaly_reason, created_date, closed_date, latitude, longitude FROM anomaly_flags
+WHERE unique_key NOT IN (SELECT unique_key FROM new)
+UNION ALL SELECT * FROM new
+"""

@@ -110,3 +110,56 @@ def check_consistency(stored: DataFrame, replica: DataFrame, monitoring: bool =
     if not monitoring and row["verdict"] in ("empty", "too_large"):
         raise ConsistencyError(f"consistency check failed: {row}")
     return row
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the queries above return.
+REQUEST_RANGE_PROFILE_SQL = """
+SELECT count(*)::BIGINT AS row_count, min(created_date) AS min_created, max(created_date) AS max_created,
+       min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+       min(longitude) AS min_longitude, max(longitude) AS max_longitude
+FROM service_requests
+"""
+
+HOURLY_HISTOGRAM_SQL = """
+SELECT hour(created_date)::INT AS hour, count(*)::BIGINT AS requests
+FROM service_requests GROUP BY 1 ORDER BY 1 LIMIT 5
+"""
+
+BOROUGH_COUNTS_SQL = "SELECT borough, count(*)::BIGINT AS requests FROM service_requests GROUP BY borough"
+
+DOCUMENT_BOROUGH_COUNTS_SQL = "SELECT borough, count(*)::BIGINT AS documents FROM replica_docs GROUP BY borough"
+
+ANOMALY_BREAKDOWN_SQL = "SELECT anomaly_reason, count(*)::BIGINT AS flags FROM anomaly_flags GROUP BY anomaly_reason"
+
+RECENT_REQUESTS_SQL = """
+SELECT unique_key, created_date, closed_date, latitude, longitude FROM service_requests
+WHERE created_date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY
+"""
+
+RECONCILE_WINDOW_SQL = """
+WITH s AS (SELECT count(*)::BIGINT AS n FROM service_requests
+           WHERE created_date >= TIMESTAMP '2022-01-01' AND created_date < TIMESTAMP '2023-01-01'),
+     r AS (SELECT count(*)::BIGINT AS n FROM replica_docs
+           WHERE created_date >= TIMESTAMP '2022-01-01' AND created_date < TIMESTAMP '2023-01-01')
+SELECT 2022 AS year, s.n AS source_count, r.n AS replica_count, r.n - s.n AS difference, r.n = s.n AS matches
+FROM s, r
+"""
+
+RECONCILE_BY_YEAR_SQL = """
+WITH s AS (SELECT year(created_date)::INT AS year, count(*)::BIGINT AS n FROM service_requests GROUP BY 1),
+     r AS (SELECT year(created_date)::INT AS year, count(*)::BIGINT AS n FROM replica_docs GROUP BY 1)
+SELECT coalesce(s.year, r.year) AS year, coalesce(s.n, 0)::BIGINT AS source_count,
+       coalesce(r.n, 0)::BIGINT AS replica_count, abs(coalesce(s.n, 0) - coalesce(r.n, 0))::BIGINT AS mismatch
+FROM s FULL OUTER JOIN r ON s.year IS NOT DISTINCT FROM r.year
+"""
+
+VALIDATE_CONSISTENCY_SQL = """
+WITH c AS (SELECT (SELECT count(*) FROM service_requests)::BIGINT AS source_count,
+                  (SELECT count(*) FROM replica_docs)::BIGINT AS replica_count)
+SELECT source_count, replica_count, abs(source_count - replica_count)::BIGINT AS mismatch,
+       source_count = replica_count AS in_sync,
+       CASE WHEN source_count = 0 OR replica_count = 0 THEN 'empty'
+            WHEN abs(source_count - replica_count) > 1000 THEN 'too_large'
+            WHEN source_count = replica_count THEN 'in_sync' ELSE 'tolerated' END AS verdict
+FROM c
+"""

@@ -108,3 +108,51 @@ def replace_year_documents(replica: DataFrame, stored: DataFrame, years: list[in
     kept = replica.filter(~F.coalesce(in_years, F.lit(False)))
     docs = to_documents(stored.filter(in_years))
     return upsert_documents(kept, docs)
+
+
+# Reference SQL (DuckDB) for the replica queries.
+TO_DOCUMENTS_SQL = """
+SELECT unique_key AS _id, unique_key, created_date, closed_date, agency, complaint_type, descriptor, borough,
+       latitude::DOUBLE AS latitude, longitude::DOUBLE AS longitude
+FROM service_requests
+"""
+
+WINDOW_EXTRACT_SQL = """
+SELECT * FROM service_requests
+WHERE created_date >= TIMESTAMP '2023-01-01' AND created_date < TIMESTAMP '2024-01-01'
+"""
+
+UPSERT_OUTCOME_SQL = f"""
+WITH s AS ({TO_DOCUMENTS_SQL}),
+j AS (
+  SELECT s.*, r._id IS NOT NULL AS matched,
+         r._id IS NOT NULL AND NOT (s.unique_key IS NOT DISTINCT FROM r.unique_key
+           AND s.created_date IS NOT DISTINCT FROM r.created_date AND s.closed_date IS NOT DISTINCT FROM r.closed_date
+           AND s.agency IS NOT DISTINCT FROM r.agency AND s.complaint_type IS NOT DISTINCT FROM r.complaint_type
+           AND s.descriptor IS NOT DISTINCT FROM r.descriptor AND s.borough IS NOT DISTINCT FROM r.borough
+           AND s.latitude IS NOT DISTINCT FROM r.latitude AND s.longitude IS NOT DISTINCT FROM r.longitude) AS changed
+  FROM s LEFT JOIN replica_docs r ON s._id = r._id)
+SELECT count(*) FILTER (WHERE matched)::BIGINT AS matched, count(*) FILTER (WHERE NOT matched)::BIGINT AS inserted,
+       count(*) FILTER (WHERE changed)::BIGINT AS changed,
+       count(*) FILTER (WHERE matched AND NOT changed)::BIGINT AS unchanged
+FROM j
+"""
+
+REPLICA_KEY_DIFF_SQL = """
+SELECT coalesce(s.unique_key, r._id) AS unique_key,
+       CASE WHEN r._id IS NULL THEN 'missing' WHEN s.unique_key IS NULL THEN 'orphan' ELSE 'stale' END AS status,
+       coalesce(s.created_date, r.created_date) AS created_date
+FROM service_requests s FULL OUTER JOIN replica_docs r ON s.unique_key = r._id
+WHERE r._id IS NULL OR s.unique_key IS NULL OR NOT (
+      s.created_date IS NOT DISTINCT FROM r.created_date AND s.closed_date IS NOT DISTINCT FROM r.closed_date
+  AND s.agency IS NOT DISTINCT FROM r.agency AND s.complaint_type IS NOT DISTINCT FROM r.complaint_type
+  AND s.descriptor IS NOT DISTINCT FROM r.descriptor AND s.borough IS NOT DISTINCT FROM r.borough
+  AND s.latitude::DOUBLE IS NOT DISTINCT FROM r.latitude AND s.longitude::DOUBLE IS NOT DISTINCT FROM r.longitude)
+"""
+
+UPSERT_DOCUMENTS_SQL = f"""
+WITH s AS ({TO_DOCUMENTS_SQL})
+SELECT s.*, r.tags FROM s LEFT JOIN replica_docs r ON s._id = r._id
+UNION ALL
+SELECT * FROM replica_docs WHERE _id NOT IN (SELECT unique_key FROM service_requests)
+"""

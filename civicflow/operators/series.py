@@ -237,3 +237,10 @@ def late_sample_audit(samples: DataFrame, lateness_seconds: int = 600, chunk_sec
         .filter(F.col("lag_seconds") > lateness_seconds)
         .select(*SERIES_KEYS, "ts", "received_at", "lag_seconds")
     )
+
+
+# Reference SQL (DuckDB) for the series selection.
+SELECT_SERIES_SQL = """
+SELECT * FROM metric_samples
+WHERE metric = 'process_cpu_seconds_total' AND regexp_full_match(labels.job, 'mysql|mongodb')
+"""

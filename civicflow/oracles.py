@@ -1,3 +1,38 @@
-"""DuckDB SQL stating what some queries return, over the tables registered as views under their names."""
+"""DuckDB SQL stating what deterministic queries return, keyed by query name.
 
-ORACLE_SQL: dict[str, str] = {}
+Each statement lives beside the code of its query; this module only collects them.  The tables are expected as
+views under their own names; the statements use each query's default parameters.
+"""
+
+from civicflow.operators import anomalies, deliveries, merge, profile, replica, series
+from civicflow.plans import sync
+
+ORACLE_SQL: dict[str, str] = {
+    "request_range_profile": profile.REQUEST_RANGE_PROFILE_SQL,
+    "hourly_histogram": profile.HOURLY_HISTOGRAM_SQL,
+    "borough_counts": profile.BOROUGH_COUNTS_SQL,
+    "document_borough_counts": profile.DOCUMENT_BOROUGH_COUNTS_SQL,
+    "anomaly_breakdown": profile.ANOMALY_BREAKDOWN_SQL,
+    "recent_requests": profile.RECENT_REQUESTS_SQL,
+    "reconcile_window": profile.RECONCILE_WINDOW_SQL,
+    "reconcile_by_year": profile.RECONCILE_BY_YEAR_SQL,
+    "validate_consistency": profile.VALIDATE_CONSISTENCY_SQL,
+    "missing_location": anomalies.MISSING_LOCATION_SQL,
+    "long_open_case": anomalies.LONG_OPEN_CASE_SQL,
+    "anomaly_rule_flags": anomalies.ANOMALY_RULE_FLAGS_SQL,
+    "anomaly_flags_all_reasons": anomalies.ANOMALY_FLAGS_ALL_REASONS_SQL,
+    "location_features": anomalies.LOCATION_FEATURES_SQL,
+    "save_anomalies": anomalies.SAVE_ANOMALIES_SQL,
+    "to_documents": replica.TO_DOCUMENTS_SQL,
+    "window_extract": replica.WINDOW_EXTRACT_SQL,
+    "upsert_outcome": replica.UPSERT_OUTCOME_SQL,
+    "replica_key_diff": replica.REPLICA_KEY_DIFF_SQL,
+    "upsert_documents": replica.UPSERT_DOCUMENTS_SQL,
+    "delete_year_window": merge.DELETE_YEAR_WINDOW_SQL,
+    "export_load_order": deliveries.EXPORT_LOAD_ORDER_SQL,
+    "normalize_headers": deliveries.NORMALIZE_HEADERS_SQL,
+    "file_year_window": deliveries.FILE_YEAR_WINDOW_SQL,
+    "skip_ingested_files": deliveries.SKIP_INGESTED_FILES_SQL,
+    "latest_sync_per_window": sync.LATEST_SYNC_PER_WINDOW_SQL,
+    "select_series": series.SELECT_SERIES_SQL,
+}
