@@ -191,3 +191,88 @@ def constraint_violations_from(survivors: DataFrame) -> DataFrame:
                          F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
         .select("file_path", "line_no", "v.column", "v.violation", "v.value")
     )
+
+
+# Reference SQL (DuckDB) for the cleaning chain: every stage spelled out over request_rows.
+_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in (
+    "", "N/A", "NA", "NULL", "null", "nan", "NaN", "-nan", "-NaN", "None", "n/a",
+    "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"))
+
+STAGED_ROWS_SQL = f"""
+WITH p AS (
+  SELECT *,
+    CASE WHEN unique_key IS NULL OR unique_key IN ({_NA_LIST}) OR trim(unique_key) = '' THEN NULL
+         ELSE trim(unique_key) END AS k,
+    CASE WHEN regexp_full_match(created_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
+         THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p') END AS c,
+    CASE WHEN regexp_full_match(closed_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
+         THEN try_strptime(closed_date, '%m/%d/%Y %I:%M:%S %p') END AS cl,
+    CASE WHEN regexp_full_match(trim(latitude), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND isfinite(TRY_CAST(trim(latitude) AS DOUBLE)) THEN TRY_CAST(trim(latitude) AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(trim(longitude), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         AND isfinite(TRY_CAST(trim(longitude) AS DOUBLE)) THEN TRY_CAST(trim(longitude) AS DOUBLE) END AS lon
+  FROM request_rows),
+q AS (
+  SELECT *, max(line_no) FILTER (WHERE k IS NOT NULL AND c IS NOT NULL)
+              OVER (PARTITION BY file_path, k) AS last_line
+  FROM p)
+SELECT *,
+  CASE WHEN k IS NULL OR c IS NULL THEN 'missing_required'
+       WHEN line_no < last_line THEN 'superseded'
+       WHEN NOT coalesce(lat BETWEEN 40.5 AND 40.9 AND lon BETWEEN -74.3 AND -73.7, false) THEN 'out_of_bounds'
+       WHEN NOT regexp_full_match(k, '[+-]?[0-9]+') OR TRY_CAST(k AS BIGINT) IS NULL THEN 'invalid_key'
+  END AS reason
+FROM q
+"""
+
+CLEAN_REQUESTS_SQL = f"""
+SELECT file_path, TRY_CAST(k AS BIGINT) AS unique_key, c AS created_date, cl AS closed_date,
+  CASE WHEN agency IN ({_NA_LIST}) THEN NULL ELSE agency END AS agency,
+  CASE WHEN complaint_type IN ({_NA_LIST}) THEN NULL ELSE complaint_type END AS complaint_type,
+  CASE WHEN descriptor IN ({_NA_LIST}) THEN NULL ELSE descriptor END AS descriptor,
+  CASE WHEN borough IS NULL OR borough IN ({_NA_LIST}) THEN
+    CASE WHEN length(incident_zip) >= 3 THEN CASE substr(incident_zip, 1, 3)
+      WHEN '100' THEN 'MANHATTAN' WHEN '101' THEN 'MANHATTAN' WHEN '102' THEN 'MANHATTAN'
+      WHEN '103' THEN 'STATEN ISLAND' WHEN '104' THEN 'BRONX' WHEN '112' THEN 'BROOKLYN'
+      WHEN '111' THEN 'QUEENS' WHEN '113' THEN 'QUEENS' WHEN '114' THEN 'QUEENS' WHEN '116' THEN 'QUEENS' END END
+  ELSE borough END AS borough,
+  round(lat::DECIMAL(20, 10), 6)::DECIMAL(9, 6) AS latitude, round(lon::DECIMAL(20, 10), 6)::DECIMAL(9, 6) AS longitude
+FROM ({STAGED_ROWS_SQL}) WHERE reason IS NULL
+"""
+
+CLEANING_STATS_SQL = f"""
+SELECT file_path, count(*)::BIGINT AS original,
+  count(*) FILTER (WHERE reason = 'missing_required')::BIGINT AS dropped_required,
+  count(*) FILTER (WHERE reason = 'superseded')::BIGINT AS dropped_dupes,
+  count(*) FILTER (WHERE reason = 'out_of_bounds')::BIGINT AS dropped_bounds,
+  count(*) FILTER (WHERE reason = 'invalid_key')::BIGINT AS invalid_key,
+  count(*) FILTER (WHERE reason IS NULL)::BIGINT AS cleaned
+FROM ({STAGED_ROWS_SQL}) GROUP BY file_path
+"""
+
+REJECTED_ROWS_SQL = f"""
+SELECT file_path, line_no, reason, unique_key, created_date, latitude, longitude, borough
+FROM ({STAGED_ROWS_SQL}) WHERE reason IS NOT NULL
+"""
+
+PARSE_REQUEST_TIMES_SQL = f"""
+SELECT file_path, line_no, c AS created_at, cl AS closed_at FROM ({STAGED_ROWS_SQL})
+"""
+
+DROP_MISSING_REQUIRED_SQL = f"""
+SELECT file_path, line_no, k AS unique_key FROM ({STAGED_ROWS_SQL}) WHERE k IS NOT NULL AND c IS NOT NULL
+"""
+
+DEDUP_KEEP_LAST_SQL = f"""
+SELECT file_path, line_no, k AS unique_key FROM ({STAGED_ROWS_SQL})
+WHERE k IS NOT NULL AND c IS NOT NULL AND line_no = last_line
+"""
+
+BOUNDS_FILTER_SQL = f"""
+SELECT file_path, line_no, lat AS latitude, lon AS longitude FROM ({STAGED_ROWS_SQL})
+WHERE lat BETWEEN 40.5 AND 40.9 AND lon BETWEEN -74.3 AND -73.7
+"""
+
+COERCE_COORDINATES_SQL = f"""
+SELECT file_path, line_no, lat AS latitude, lon AS longitude FROM ({STAGED_ROWS_SQL})
+"""

@@ -4,7 +4,7 @@ Each statement lives beside the code of its query; this module only collects the
 views under their own names; the statements use each query's default parameters.
 """
 
-from civicflow.operators import anomalies, deliveries, merge, profile, replica, series
+from civicflow.operators import anomalies, cleaning, deliveries, merge, profile, replica, series
 from civicflow.plans import sync
 
 ORACLE_SQL: dict[str, str] = {
@@ -35,4 +35,12 @@ ORACLE_SQL: dict[str, str] = {
     "skip_ingested_files": deliveries.SKIP_INGESTED_FILES_SQL,
     "latest_sync_per_window": sync.LATEST_SYNC_PER_WINDOW_SQL,
     "select_series": series.SELECT_SERIES_SQL,
+    "clean_requests": cleaning.CLEAN_REQUESTS_SQL,
+    "cleaning_stats": cleaning.CLEANING_STATS_SQL,
+    "rejected_rows": cleaning.REJECTED_ROWS_SQL,
+    "parse_request_times": cleaning.PARSE_REQUEST_TIMES_SQL,
+    "drop_missing_required": cleaning.DROP_MISSING_REQUIRED_SQL,
+    "dedup_keep_last": cleaning.DEDUP_KEEP_LAST_SQL,
+    "bounds_filter": cleaning.BOUNDS_FILTER_SQL,
+    "coerce_coordinates": cleaning.COERCE_COORDINATES_SQL,
 }
