@@ -200,6 +200,14 @@ def kth_smallest(df: DataFrame, col: str, k: int, bins: int = 4096, collect_limi
             acc += row["n"]
 
 
+def nearest_rank_quantile(scores: DataFrame, col: str, q: float, n: int) -> float:
+    """The smallest value with at least ``q * n`` values at or below it (nearest-rank percentile).
+
+    Flagging values strictly above it flags at most ``(1 - q) * n`` rows.
+    """
+    return kth_smallest(scores, col, max(int(math.ceil(q * n)) - 1, 0))
+
+
 def exact_quantile(scores: DataFrame, col: str, q: float, n: int) -> float:
     """Quantile with linear interpolation between the order statistics around q * (n - 1)."""
     pos = q * (n - 1)
@@ -221,14 +229,15 @@ class OutlierResult:
 def location_outlier(features: DataFrame, contamination: float = 0.3, n_trees: int = 100,
                      sample_size: int = 256, seed: int = 42, key: str = "unique_key",
                      cols: tuple = ("feature_lat", "feature_lon")) -> OutlierResult:
-    """Score all rows and flag scores strictly above the (1 - contamination) quantile."""
+    """Score all rows and flag scores strictly above the (1 - contamination) nearest-rank percentile, so at most
+    ``contamination`` of the rows are flagged (and, without ties, less than one row fewer)."""
     cols = list(cols)
     model = fit(features, key, cols, n_trees, sample_size, seed)
     scored = materialize(score(features, model, key, cols))
     n = scored.count()
     if n < 2:
         return OutlierResult(scored.withColumn("is_outlier", F.lit(False)), None, n)
-    cutoff = exact_quantile(scored, "score", 1.0 - contamination, n)
+    cutoff = nearest_rank_quantile(scored, "score", 1.0 - contamination, n)
     return OutlierResult(scored.withColumn("is_outlier", F.col("score") > F.lit(cutoff)), cutoff, n)
 
 
