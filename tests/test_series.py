@@ -69,15 +69,21 @@ def test_reset_increase_and_irate(spark):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rate_and_last_value_match_direct_computation(spark, data_root, folder):
     raw = spark.read.parquet(f"{data_root}/{folder}/metric_samples.parquet")
-    pdf = raw.toPandas()
-    end_s = math.floor(pdf["ts"].max().timestamp() / 60) * 60
-    pdf = pdf[~pdf["value"].isna()]
-    pdf = pdf.sort_values(["received_at", "value"], ascending=[True, False])
-    pdf["key"] = pdf["metric"] + "|" + pdf["labels"].map(lambda d: repr(tuple(d)))
-    pdf = pdf.drop_duplicates(["key", "ts"], keep="first")
+    rows = raw.collect()
+    end_s = math.floor(max(r["ts"].replace(tzinfo=UTC).timestamp() for r in rows) / 60) * 60
+    best = {}
+    for r in rows:
+        if math.isnan(r["value"]):
+            continue
+        key = r["metric"] + "|" + repr(tuple(r["labels"]))
+        ts = r["ts"].replace(tzinfo=UTC).timestamp()
+        rank = (r["received_at"], -r["value"])
+        if (key, ts) not in best or rank < best[(key, ts)][0]:
+            best[(key, ts)] = (rank, r["value"])
     per = {}
-    for key, g in pdf.groupby("key"):
-        per[key] = sorted((r.ts.timestamp(), r.value) for r in g.itertuples())
+    for (key, ts), (_, v) in best.items():
+        per.setdefault(key, []).append((ts, v))
+    per = {k: sorted(v) for k, v in per.items()}
     ranges = brute_ranges(per, end_s)
     is_counter = lambda k: k.split("|")[0].endswith("_total") or k.split("|")[0] in (
         "mysql_global_status_queries", "mysql_global_status_slow_queries")
