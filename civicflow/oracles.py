@@ -34,6 +34,7 @@ ORACLE_SQL: dict[str, str] = {
     "file_year_window": deliveries.FILE_YEAR_WINDOW_SQL,
     "skip_ingested_files": deliveries.SKIP_INGESTED_FILES_SQL,
     "latest_sync_per_window": sync.LATEST_SYNC_PER_WINDOW_SQL,
+    "sync_replica_window": sync.SYNC_REPLICA_WINDOW_SQL,
     "select_series": series.SELECT_SERIES_SQL,
     "clean_requests": cleaning.CLEAN_REQUESTS_SQL,
     "cleaning_stats": cleaning.CLEANING_STATS_SQL,
