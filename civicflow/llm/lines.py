@@ -29,22 +29,21 @@ BANDS, ROWS = 8, 4
 
 
 def _masks(n: int) -> list[int]:
-    """Fixed 64-bit masks.  The smallest value of ``hash XOR mask`` picks one shingle, each mask another one."""
+    """Fixed 32-bit masks.  The smallest value of ``hash XOR mask`` picks one shingle, each mask another one."""
     draw = random.Random(11)
-    return [draw.getrandbits(64) - (1 << 63) for _ in range(n)]
+    return [draw.getrandbits(32) - (1 << 31) for _ in range(n)]
 
 
 def _shingle(units: Column, i: Column) -> Column:
-    """Hash of the shingle at character ``i``; ``units`` is UTF-16, so every character has a known place."""
-    return F.xxhash64(F.substring(units, i * 2 + 1, 2 * SHINGLE_CHARS))
+    """32-bit hash of the shingle at character ``i``; ``units`` is UTF-16, so every character has a known place."""
+    return F.hash(F.substring(units, i * 2 + 1, 2 * SHINGLE_CHARS))
 
 
 def _positions(units: Column) -> Column:
     return F.sequence(F.lit(0), F.greatest((F.octet_length(units) / 2).cast("int") - SHINGLE_CHARS, F.lit(0)))
 
 
-def _shingle_set(line: str) -> Column:
-    units = F.encode(F.col(line), "UTF-16BE")
+def _shingle_set(units: Column) -> Column:
     return F.array_distinct(F.transform(_positions(units), lambda i: _shingle(units, i)))
 
 
@@ -68,24 +67,21 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose lines are similar enough by their exact shingle sets."""
-    both = (pairs.join(texts.select(F.col("h1").alias("a"), F.col("line").alias("text_a")), "a")
-            .join(texts.select(F.col("h1").alias("b"), F.col("line").alias("text_b")), "b"))
-    # Lines whose lengths differ by more than the similarity allows needn't be compared.
-    near = both.where((F.least(F.length("text_a"), F.length("text_b")) + SHINGLE_CHARS)
-                      >= 0.5 * similarity * F.greatest(F.length("text_a"), F.length("text_b")))
-    sets = near.select("a", "b", _shingle_set("text_a").alias("sa"), _shingle_set("text_b").alias("sb"))
+    both = (pairs.join(texts.select(F.col("h1").alias("a"), F.col("units").alias("units_a")), "a")
+            .join(texts.select(F.col("h1").alias("b"), F.col("units").alias("units_b")), "b"))
+    sets = both.select("a", "b", _shingle_set(F.col("units_a")).alias("sa"), _shingle_set(F.col("units_b")).alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
     return sets.where(shared >= similarity * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, root) that joins near copies among distinct lines; see ``connected_components``."""
-    keys = durable(line_bands(lines))
-    placed = keys.select("line", F.explode("bands").alias("bucket"))
+    # Dealt out once by bucket, for finding the shared buckets and for their members.
+    placed = line_bands(lines).select("line", F.explode("bands").alias("bucket")).repartition("bucket")
     shared = placed.groupBy("bucket").agg(F.min("line").alias("head"), F.max("line").alias("last")).where("head <> last").drop("last")
     members = durable(placed.join(shared, "bucket"))
     wanted = members.select(F.col("line").alias("h1")).distinct()
-    texts = durable(lines.select("h1", "line").join(wanted, "h1", "left_semi").dropDuplicates(["h1"]))
+    texts = durable(lines.select("h1", F.encode("line", "UTF-16BE").alias("units")).join(wanted, "h1", "left_semi").dropDuplicates(["h1"]))
     first = durable(verified(members.where("line <> head").select(F.col("line").alias("a"), F.col("head").alias("b")).distinct(),
                              texts, similarity))
     roots = connected_components(first)

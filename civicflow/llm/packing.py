@@ -37,22 +37,40 @@ _vocabularies: dict = {}
 class WordTokens(dict):
     """Token ids by space-separated word, as little-endian 32-bit bytes.
 
-    The tokeniser drops white space before it merges, so a text's ids are those of its words one after another; each
-    distinct word is tokenised once.  The cache starts afresh when it is full."""
+    The vocabulary ignores case and white space, and splits text into runs of letters, runs of signs and single digits before it
+    merges.  So a text's ids are those of its words one after another, and each distinct word is tokenised once.  New words go to the tokeniser many at a
+    time, with a digit between them that shows where each one's ids end.  The cache starts afresh when it is full."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.mark, = tokenizer.encode("0", add_special_tokens=False).ids
+
+    def encode(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        for i in range(0, len(words), 1_000):
+            part = words[i:i + 1_000]
+            ids = self.encode(b" 0 ".join(part))
+            cuts = np.flatnonzero(ids == self.mark)
+            if len(cuts) == len(part) - 1:
+                data = ids.tobytes()
+                self.update((w, data[a:b]) for w, a, b in zip(part, [0, *(cuts * 4 + 4).tolist()], [*(cuts * 4).tolist(), len(data)]))
+            else:
+                self.update((w, self.encode(w).tobytes()) for w in part)
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        rows = [t.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for t in texts]
         if len(self) > _WORDS_KEPT:
             self.clear()
-        new = list(set().union(*words) - self.keys())
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        for row in words:
+        new = set().union(*rows) - self.keys()
+        # A letter with one closing sign is two pieces, so such words share the ids of the bare one.
+        closed = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in b".,;:!?" and 97 <= w[-2] <= 122}
+        bare = (new - closed.keys() | set(closed.values()) | {w[-1:] for w in closed}) - self.keys()
+        self.learn([w for w in bare if b"0" not in w])
+        self.update((w, self.encode(w).tobytes()) for w in bare if b"0" in w)
+        self.update((w, self[stem] + self[w[-1:]]) for w, stem in closed.items())
+        for row in rows:
             yield b"".join(map(self.__getitem__, row))
 
 
