@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import fingerprints, language, lines, packing, sharding, simhash, toxicity, urls
+from civicflow.llm import benchmarks, fingerprints, language, lines, packing, repeats, sharding, simhash, toxicity, urls
 from civicflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -30,6 +30,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, whole or reworded."""
+    return benchmarks.benchmark_matches(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
@@ -42,6 +47,17 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that aren't predicted toxic, by the same labels as ``toxicity_scores``.  Rows without an id are kept."""
+    scores = toxicity.score_toxicity(docs, labels.where(_fold(5) != 0))
+    return docs.join(scores.where("predicted = 1").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes or more that stand earlier in the corpus are cut."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents")).drop("kept")
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))

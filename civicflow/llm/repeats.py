@@ -2,9 +2,9 @@
 
 Every window of ``length`` bytes belongs to the smallest hash among the short grams inside it, so equal windows belong to the
 same gram wherever they stand.  Consecutive windows of one gram form a segment, about one for every 43 bytes at 100.  Segments
-meet by gram: one whose bytes are all equal to an earlier segment's is a repeat as a whole, and only the first of
-each kind, where kinds differ, are compared window by window.  So no text is sorted or paired with others, and a
-passage that stands in a third of all documents costs one short row for each segment.
+are first aggregated by gram and a hash of all their bytes: all but the first of equal ones are repeats as a whole, and a passage that
+stands in a third of all documents costs one short row for each segment.  Only the first of each kind, where kinds of a gram differ,
+goes into suffix arrays, in which equal windows are neighbours.
 
 Defined cases: a null text is empty; texts shorter than ``length`` lose nothing; rows that share an id count as one
 document, so a repeated row doesn't remove itself; a null id comes last; an empty table gives an empty result.
@@ -24,6 +24,7 @@ from civicflow.llm.shared import MAX_LONG, byte_batches, durable, mix, powers, p
 
 LENGTH = 100
 GRAM = 16
+SUFFIX_BYTES = 1 << 17     # in one suffix array
 
 
 def window_hashes(sums: np.ndarray, starts: np.ndarray, size: int | np.ndarray) -> np.ndarray:
@@ -41,15 +42,18 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(docs: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """(text, gram, whole, start, n): runs of ``n`` windows with the same smallest gram, and a hash of all their bytes."""
+    """(text, gram, whole, start, n, loops): runs of ``n`` windows with the same smallest gram, and a hash of all their bytes.
+
+    Only where a window follows one that the gram began in, and still has the gram, can a run repeat itself: it ``loops``."""
     buf = np.frombuffer(b"".join(docs), np.uint8)
     sizes = np.array([len(d) for d in docs])
     first = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     none = np.zeros(0, np.int64)
     if len(buf) < length:
-        return none, none, none, none, none
+        return none, none, none, none, none, none.astype(bool)
     sums = prefix_hashes(buf)
-    least = sliding_minimum(window_hashes(sums, np.arange(len(buf) - GRAM + 1), GRAM), length - GRAM + 1)
+    grams = window_hashes(sums, np.arange(len(buf) - GRAM + 1), GRAM)
+    least = sliding_minimum(grams, length - GRAM + 1)
     text = np.repeat(np.arange(len(docs)), sizes)[:len(least)]
     inside = np.arange(len(least)) + length <= (first + sizes)[text]      # windows that don't run into the next text
     new = np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])))
@@ -57,7 +61,8 @@ def segments(docs: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
     n = np.diff(np.append(at, len(least)))
     at, n = at[inside[at]], n[inside[at]]
     whole = window_hashes(sums, at, n + length - 1) ^ mix(n.astype(np.uint64))
-    return text[at], least[at].view(np.int64), whole.view(np.int64), at - first[text[at]], n
+    begun = np.concatenate(([0], np.cumsum(grams[:len(least)] == least)))
+    return text[at], least[at].view(np.int64), whole.view(np.int64), at - first[text[at]], n, begun[at + n - 1] > begun[at]
 
 
 def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -65,45 +70,112 @@ def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
         for part in parts:
             ids = part["id"].to_numpy(np.int64)
             for i, texts in byte_batches(part["text"]):
-                text, gram, whole, start, n = segments(texts, length)
-                yield pd.DataFrame({"gram": gram, "whole": whole, "id": ids[i + text], "start": start, "n": n})
-
-    return docs.mapInPandas(run, "gram long, whole long, id long, start int, n int")
-
-
-def _told_apart(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reads segments in the order of gram, whole, id and start.  Gives repeats of an earlier equal segment, and the first
-    of each kind (``repeat`` false) where a gram has several kinds; the rest has no equal."""
-    held = None
-    for part in parts:
-        rows = part if held is None else pd.concat([held, part], ignore_index=True)
-        gram, whole, ids, start = (rows[c].to_numpy() for c in ("gram", "whole", "id", "start"))
-        same_gram = np.concatenate(([False], gram[1:] == gram[:-1]))
-        same_kind = same_gram & np.concatenate(([False], whole[1:] == whole[:-1]))
-        same_row = same_kind & np.concatenate(([False], (ids[1:] == ids[:-1]) & (start[1:] == start[:-1])))
-        kinds = np.flatnonzero(~same_kind)
-        # The last kind waits for the next rows: its first and its last row are read again with them.
-        known = np.zeros(len(rows), bool)
-        last = kinds[-1]
-        several = np.zeros(len(rows), bool)
-        joined = same_gram[kinds]
-        several[kinds] = joined | np.append(joined[1:], False)
-        if held is not None:
-            several[0] |= bool(held.attrs["several"])
-            known[:len(held)] = True
-            known[0] = False
-        out = (same_kind & ~same_row & ~known) | (several & ~same_kind)
-        out[last] = False
-        yield rows[out].assign(repeat=same_kind[out])[["gram", "id", "start", "n", "repeat"]]
-        held = rows.iloc[[last] if last == len(rows) - 1 else [last, len(rows) - 1]].reset_index(drop=True)
-        held.attrs["several"] = several[last]
-    if held is not None and held.attrs["several"]:
-        yield held.iloc[:1].assign(repeat=False)[["gram", "id", "start", "n", "repeat"]]
-
-
-def repeated_runs(found: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """(id, start, n) of windows that occur earlier, among the differing segments of a gram; these are compared by all their
-    windows' hashes."""
+                text, gram, whole, start, n, loops = segments(texts, length)
+                yield pd.DataFrame({"gram": gram, "whole": whole, "id": ids[i + text], "start": start, "n": n, "loops": loops})
+
+    return docs.mapInPandas(run, "gram long, whole long, id long, start int, n int, loops boolean")
+
+
+def told_apart(rows: DataFrame) -> DataFrame:
+    """(gram, id, start, n, repeat): segments that equal an earlier one, and the first of each kind (``repeat`` false) where
+    a gram has several kinds or one that loops."""
+    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("start")
+    rows = rows.withColumn("place", place.cast("decimal(38,0)"))
+    kinds = rows.groupBy("gram", "whole").agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.max("loops").alias("loops"))
+    grams = kinds.groupBy("gram").agg((F.max("loops") | (F.count("*") > 1)).alias("several"), F.max("copies").alias("most")).where("several OR most > 1")
+    wanted = kinds.join(grams.select("gram", "several"), "gram").where("several OR copies > 1").select("gram", "whole", "first", "several")
+    return (rows.select("gram", "whole", "id", "start", "n", "place").join(wanted, ["gram", "whole"])
+            .where("several OR place <> first").select("gram", "id", "start", "n", (F.col("place") != F.col("first")).alias("repeat")))
+
+
+def suffix_order(text: list[int]) -> list[int]:
+    """Starts of the suffixes of ``text`` in their order, by grouping: no symbol is renamed and nothing recurs.
+
+    First, suffixes are grouped by their first symbol, and groups are taken from the highest down.  Each suffix of a group
+    points to the last earlier suffix in a lower group, and that one's known beginning grows by the group's own.  Suffixes that
+    grew leave for new groups just above their old one, ordered by how often they grew.  In the end, a group has one Lyndon
+    prefix.  Second, each suffix in order of rank places those whose Lyndon prefix ends where it starts.
+    """
+    n = len(text)
+    members = [[] for _ in range(max(text, default=0) + 1)]
+    for i, symbol in enumerate(text):
+        members[symbol].append(i)
+    below = list(range(-1, len(members) - 1))
+    above = [*range(1, len(members)), -1]
+    group, done, smaller = list(text), [False] * len(members), [-1] * n
+    now = len(members) - 1
+    lowest = 0
+    while now >= 0:
+        done[now] = True                      # this group and all above it
+        own = sorted(i for i in members[now] if group[i] == now)
+        members[now] = own
+        grown: dict[int, int] = {}
+        for i in own:
+            j = i - 1
+            while j >= 0 and done[group[j]]:
+                j = smaller[j]
+            smaller[i] = j
+            if j >= 0:
+                grown[j] = grown.get(j, 0) + 1
+        split: dict[tuple[int, int], list[int]] = {}
+        for j, times in grown.items():
+            split.setdefault((group[j], -times), []).append(j)
+        for old, times in sorted(split):      # the most grown first, each next one right below it
+            new, moved = len(members), split[old, times]
+            members.append(moved)
+            done.append(False)
+            for j in moved:
+                group[j] = new
+            up = above[old]
+            below.append(old)
+            above.append(up)
+            above[old] = new
+            if up >= 0:
+                below[up] = new
+        now = below[now]
+    free, at = {}, 0
+    now = lowest
+    while now >= 0:
+        free[now] = at
+        at += sum(1 for i in members[now] if group[i] == now)
+        now = above[now]
+    order, placed = [n] * n, [False] * n
+    for rank in range(-1, n):
+        i = (n if rank < 0 else order[rank]) - 1
+        while i >= 0 and not placed[i]:
+            order[free[group[i]]] = i
+            free[group[i]] += 1
+            placed[i] = True
+            i = smaller[i]
+    return order
+
+
+def repeated_windows(data: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, offset, hash, repeated) for every window of the rows, which are in corpus order."""
+    buf = np.frombuffer(b"".join(data), np.uint8)
+    sizes = np.array([len(d) for d in data])
+    row = np.repeat(np.arange(len(data)), sizes)
+    first = np.cumsum(sizes) - sizes
+    inside = np.arange(len(buf)) + length <= (first + sizes)[row]
+    hashes = np.zeros(len(buf), np.uint64)
+    at = np.flatnonzero(inside)
+    hashes[at] = window_hashes(prefix_hashes(buf), at, length)
+    symbols = np.insert(buf.astype(np.int64) + 1, first, 0).tolist()      # a lower symbol before each row keeps rows apart
+    order = np.array(suffix_order(symbols))
+    places = np.delete(np.arange(len(symbols)), first + np.arange(len(first)))
+    back = np.full(len(symbols), -1)
+    back[places] = np.arange(len(buf))
+    order = back[order]
+    order = order[order >= 0]
+    order = order[inside[order]]
+    new = np.flatnonzero(np.concatenate(([True], hashes[order][1:] != hashes[order][:-1])))
+    repeated = np.ones(len(buf), bool)
+    repeated[np.minimum.reduceat(order, new)] = False
+    return row[at], at - first[row[at]], hashes[at], repeated[at]
+
+
+def repeated_runs(kinds: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """(id, start, n) of windows that occur earlier among the differing segments (gram, id, start, n) of a gram."""
 
     def texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -117,31 +189,25 @@ def repeated_runs(found: DataFrame, docs: DataFrame, length: int) -> DataFrame:
         last_gram, seen = None, np.zeros(0, np.uint64)
         for part in parts:
             at = 0
-            for _, data in byte_batches_of(part["bytes"]):
+            for _, data in byte_batches_of(part["bytes"], SUFFIX_BYTES):
                 rows = part.iloc[at:at + len(data)]
                 at += len(data)
-                sizes = np.array([len(d) for d in data])
-                n = sizes - length + 1
-                row = np.repeat(np.arange(len(data)), n)
-                offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                hashes = window_hashes(prefix_hashes(np.frombuffer(b"".join(data), np.uint8)),
-                                       np.repeat(np.cumsum(sizes) - sizes, n) + offset, length)
+                row, offset, hashes, repeat = repeated_windows(data, length)
                 grams = rows["gram"].to_numpy()
-                before = np.concatenate((seen if grams[0] == last_gram else seen[:0], hashes))
-                fresh = np.zeros(len(before), bool)
-                fresh[np.unique(before, return_index=True)[1]] = True
-                repeat = ~fresh[len(before) - len(hashes):]
-                own = hashes[grams[row] == grams[-1]]
-                seen = np.unique(np.concatenate((seen, own)) if grams[-1] == last_gram else own)
+                # A gram's windows from earlier suffix arrays are remembered until the gram ends.
+                if grams[0] == last_gram:
+                    repeat |= np.isin(hashes, seen)
+                own = hashes[(grams[row] == grams[-1]) & ~repeat]
+                seen = np.concatenate((seen, own)) if grams[-1] == last_gram else own
                 last_gram = grams[-1]
                 edge = np.concatenate(([True], (repeat[1:] != repeat[:-1]) | (row[1:] != row[:-1])))
                 begin = np.flatnonzero(edge)
                 size, begin = np.diff(np.append(begin, len(row)))[repeat[begin]], begin[repeat[begin]]
                 yield pd.DataFrame({"id": rows["id"].to_numpy()[row[begin]], "start": rows["start"].to_numpy()[row[begin]] + offset[begin], "n": size})
 
-    places = found.where("NOT repeat").groupBy("id").agg(F.collect_list(F.struct("gram", "start", "n")).alias("places"))
-    kinds = docs.join(places, "id").select("id", "text", "places").mapInPandas(texts, "gram long, id long, start int, bytes binary")
-    return (kinds.repartition("gram").sortWithinPartitions("gram", "id", "start")
+    places = kinds.groupBy("id").agg(F.collect_set(F.struct("gram", "start", "n")).alias("places"))
+    found = docs.join(places, "id").select("id", "text", "places").mapInPandas(texts, "gram long, id long, start int, bytes binary")
+    return (found.repartition("gram").dropDuplicates(["gram", "id", "start"]).sortWithinPartitions("gram", "id", "start")
             .mapInPandas(compare, "id long, start int, n int"))
 
 
@@ -174,10 +240,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, kept, n_bytes, n_removed, n_spans) for every document; ``kept`` holds the remaining bytes."""
     texts = docs.select(F.col(id_col).alias("own_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(MAX_LONG)).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = _segment_rows(texts.select("id", "text"), length).repartition("gram").sortWithinPartitions("gram", "whole", "id", "start")
-    found = durable(rows.mapInPandas(_told_apart, "gram long, id long, start int, n int, repeat boolean"))
+    found = durable(told_apart(durable(_segment_rows(texts.select("id", "text"), length))))
     dealt = texts.repartition("id")     # read by both joins
-    runs = found.where("repeat").select("id", "start", "n").unionByName(repeated_runs(found, dealt, length))
+    runs = found.where("repeat").select("id", "start", "n").unionByName(repeated_runs(found.where("NOT repeat"), dealt, length))
     per_doc = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
