@@ -238,9 +238,11 @@ def without_runs(data: bytes, runs: list[tuple[int, int]], length: int) -> tuple
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """(id, kept, n_bytes, n_removed, n_spans) for every document; ``kept`` holds the remaining bytes."""
-    texts = docs.select(F.col(id_col).alias("own_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(MAX_LONG)).alias("id"),
-                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    found = durable(told_apart(durable(_segment_rows(texts.select("id", "text"), length))))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(MAX_LONG)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Most grams occur once.  Segments are made twice, which takes less than keeping them all.
+    rows = _segment_rows(texts, length)
+    shared = rows.groupBy("gram").agg(F.count("*").alias("times"), F.max("loops").alias("loop")).where("times > 1 OR loop")
+    found = durable(told_apart(durable(rows.join(shared.select("gram"), "gram", "left_semi"))))
     dealt = texts.repartition("id")     # read by both joins
     runs = found.where("repeat").select("id", "start", "n").unionByName(repeated_runs(found.where("NOT repeat"), dealt, length))
     per_doc = runs.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
@@ -252,9 +254,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 data = text.encode("utf-8", "replace")
                 kept, spans = without_runs(data, [(r["start"], r["n"]) for r in found_runs] if found_runs is not None else [], length)
                 out.append((kept, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
-            yield pd.concat([part[["own_id"]].reset_index(drop=True),
+            yield pd.concat([part[["id"]].reset_index(drop=True),
                              pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])], axis=1)
 
-    return (dealt.join(per_doc, "id", "left").select("own_id", "text", "runs")
-            .mapInPandas(cut, "own_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-            .withColumnRenamed("own_id", id_col))
+    return (dealt.join(per_doc, "id", "left").select("id", "text", "runs")
+            .mapInPandas(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+            .withColumn("id", F.when(F.col("id") != MAX_LONG, F.col("id"))).withColumnRenamed("id", id_col))
