@@ -37,6 +37,13 @@ RAW_ROW_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())] + RAW_SCHEMA.fields
 )
 
+# What the jobs read of the delivery listing.
+LISTING_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 DOCUMENT_COLUMNS = ["_id"] + REQUEST_COLUMNS + ["tags"]
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("_id", T.LongType()),

@@ -1,5 +1,6 @@
 """The consistency monitor as a stream: stored rows and replica documents are counted as they arrive, and each
-check publishes five gauges as metric samples.  A failed check is logged and the monitor goes on."""
+check publishes five gauges as metric samples.  A clock stream beside the two makes a check due at every interval, also
+while nothing arrives.  A failed check is logged and the monitor goes on."""
 
 from __future__ import annotations
 
@@ -39,11 +40,16 @@ def start_consistency_monitor(spark, stored_dir: str, replica_dir: str, metrics_
                               available_now: bool = False) -> StreamingQuery:
     src = spark.readStream.schema(REQUEST_SCHEMA).parquet(stored_dir).select(F.lit("source").alias("side"))
     rep = spark.readStream.schema(DOCUMENT_SCHEMA).parquet(replica_dir).select(F.lit("replica").alias("side"))
-    counts = src.unionByName(rep).groupBy("side").count()
+    sides = src.unionByName(rep)
+    if not available_now:
+        sides = sides.unionByName(spark.readStream.format("rate").load().select(F.lit("clock").alias("side")))
+    counts = sides.groupBy("side").count()
 
     def check(batch: DataFrame, epoch_id: int) -> None:
+        # A row for each side.  The counts must be taken in every batch, also in one that can't be published, to keep the stream's state.
+        now = spark.createDataFrame(batch.collect(), batch.schema)
         try:
-            gauge_rows(batch, instance, time.time()).write.mode("append").parquet(metrics_dir)
+            gauge_rows(now, instance, time.time()).write.mode("append").parquet(metrics_dir)
         except Exception:
             log.exception("consistency check %d failed; the monitor goes on", epoch_id)
 
