@@ -15,6 +15,7 @@ import json
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,12 @@ class SnapshotStore:
         return self.manifest()[name]
 
     # -- commits --------------------------------------------------------------------------------------
-    def commit(self, tables: dict[str, DataFrame], note: dict | None = None,
+    def commit(self, tables: dict[str, DataFrame | Callable[[], DataFrame]], note: dict | None = None,
                partition_by: dict[str, list[str]] | None = None) -> int:
         """Write ``tables`` under a new version and make it current; returns the version number.
 
+        Tables are written in the given order.  A function is called for its table when those before it are written.
+
         Every table is fully written before the manifest; readers keep seeing the previous version until the
         manifest commits.  ``partition_by`` maps a table to its partition columns.
         """
@@ -80,7 +83,7 @@ class SnapshotStore:
         folder = f"{self.root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             target = f"{folder}/{name}"
-            w = df.write.mode("errorifexists")
+            w = (df() if callable(df) else df).write.mode("errorifexists")
             cols = (partition_by or {}).get(name)
             if cols:
                 w = w.partitionBy(*cols)
