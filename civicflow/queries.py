@@ -9,8 +9,9 @@ resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge, panels, profile, replica, series
 from civicflow.operators import isolation_forest as iforest
@@ -23,6 +24,8 @@ from civicflow.session import configure, run_folder
 from civicflow.sources.store import SnapshotStore
 from civicflow.sources.tables import TABLES, Tables, table_path
 
+log = logging.getLogger(__name__)
+
 AS_OF = anomalies.DEFAULT_AS_OF
 
 
@@ -102,12 +105,19 @@ def constraint_violations(spark, data_dir):
 
 # --- loading into the stored table ----------------------------------------------------------------------
 def upsert_requests(spark, data_dir):
-    t = _t(spark, data_dir)
-    return merge.upsert_requests(t.service_requests, cleaning.clean_requests(t.request_rows), t.export_files)
+    """The merged table is committed as a new version, so a failed write leaves the stored one as it was."""
+    store = open_store(spark, data_dir, "upsert-requests")
+    cleaned = cleaning.clean_requests(store.read("request_rows"))
+    store.commit({"service_requests": merge.upsert_requests(store.read("service_requests"), cleaned, store.read("export_files"))},
+                 note={"job": "upsert requests"})
+    return store.read("service_requests")
 
 
 def delete_year_window(spark, data_dir, year: int = 2021):
-    return merge.delete_year_window(_t(spark, data_dir).service_requests, year)
+    """The stored rows outside ``year``; how many the year holds is logged."""
+    stored = _t(spark, data_dir).service_requests
+    log.info("%d rows of %d removed", merge.removed_count(stored, year).first()[0], year)
+    return merge.delete_year_window(stored, year)
 
 
 def year_moved_keys(spark, data_dir):
@@ -168,8 +178,11 @@ def to_documents(spark, data_dir):
 
 
 def upsert_documents(spark, data_dir):
-    t = _t(spark, data_dir)
-    return replica.upsert_documents(t.replica_docs, replica.to_documents(t.service_requests))
+    """The merged replica is committed as a new version, so a failed write leaves the old one as it was."""
+    store = open_store(spark, data_dir, "upsert-documents")
+    incoming = replica.to_documents(store.read("service_requests"))
+    store.commit({"replica_docs": replica.upsert_documents(store.read("replica_docs"), incoming)}, note={"job": "upsert documents"})
+    return store.read("replica_docs")
 
 
 def upsert_outcome(spark, data_dir):
@@ -183,8 +196,13 @@ def replica_key_diff(spark, data_dir):
 
 
 def reconcile_window(spark, data_dir, year: int = 2022):
+    """One row that compares a year's counts; a difference is also logged as a warning."""
     t = _t(spark, data_dir)
-    return profile.reconcile_window(t.service_requests, t.replica_docs, year)
+    result = profile.reconcile_window(t.service_requests, t.replica_docs, year)
+    row = result.first()
+    if not row["matches"]:
+        log.warning("window %d differs between table and replica: %s", year, row.asDict())
+    return spark.createDataFrame([row], result.schema)
 
 
 def reconcile_by_year(spark, data_dir):
