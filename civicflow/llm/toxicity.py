@@ -36,6 +36,7 @@ PRIOR_DOCS = 8.0        # documents' worth of doubt against a term's own counts
 LEAST_DOCS = 3
 MAX_TERMS = 20_000      # strongest terms kept
 CALIBRATION_DOCS = 20_000
+WORDS_KEPT = 300_000    # remembered by a task; its memory starts afresh beyond that
 
 _SYMBOLS = 28           # word edge, a to z, any other letter
 _CLASS = np.zeros(256, np.int64)
@@ -102,29 +103,32 @@ def restore(token: str, model: np.ndarray) -> str:
 
 
 class Restorer:
-    """Distinct words of a text, plain ones as they are and disguised ones restored; restored tokens are remembered."""
+    """Distinct words of a text, plain ones as they are and disguised ones restored; what a token hides is remembered."""
 
     def __init__(self, model: np.ndarray):
         self.model, self.known = model, {}
 
-    def _restored(self, token: str) -> str:
-        if token not in self.known:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            self.known[token] = restore(token, self.model)
-        return self.known[token]
+    def _hidden(self, token: str) -> str:
+        """The word that a token disguises, or nothing."""
+        if token.isalpha() and len(set(token)) >= len(token) - 1:
+            return ""
+        m = _MARKED.search(token)
+        return restore(m[0], self.model) if m and len(m[0]) <= LONGEST_DISGUISE else ""
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
         found = set(_WORD.findall(text))
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
         for token in set(text.split()):
-            if not token.isalpha() or len(set(token)) < len(token) - 1:
-                m = _MARKED.search(token)
-                if m and len(m[0]) <= LONGEST_DISGUISE:
-                    found.add(self._restored(m[0]))
+            word = self.known.get(token)
+            if word is None:
+                word = self.known[token] = self._hidden(token)
+            if word:
+                found.add(word)
         for m in _SPACED.finditer(text):
             if len(m[0]) <= 2 * LONGEST_DISGUISE:
-                found.add(self._restored(m[0].replace(" ", "")))
+                found.add(restore(m[0].replace(" ", ""), self.model))
         return found
 
 
@@ -168,10 +172,10 @@ def learn_terms(docs: DataFrame, labels: DataFrame, model: np.ndarray, id_col: s
         return {}, prior, 1.0
 
     def leave_one_out(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(model)
+        restorer, shares = Restorer(model), [WordShares(found, prior, (y, 1 - y)) for y in (0, 1)]
         for part in parts:
             yield pd.DataFrame({"toxic": part["toxic"], "score": [
-                strongest(restorer.words(t) if isinstance(t, str) else set(), found, prior, (int(y), 1 - int(y)))
+                shares[int(y)].strongest(restorer.words(t) if isinstance(t, str) else set())
                 for t, y in zip(part["text"], part["toxic"])]})
 
     # Only this one threshold is fitted on a bounded number of labelled documents, taken in the order of a hash of their ids.
@@ -188,15 +192,25 @@ def learn_terms(docs: DataFrame, labels: DataFrame, model: np.ndarray, id_col: s
     return found, prior, float(np.clip((scores[k] + after) / 2, 0.05, 0.95))
 
 
-def strongest(words: set[str], weights: dict, prior: float, without: tuple[int, int] = (0, 0)) -> float:
-    """The highest share of toxic documents among the text's terms, held back by the prior; ``without`` takes a document's own
-    label out of the counts."""
-    best = 0.0
-    for term in terms(words) & weights.keys():
-        bad, good = weights[term]
-        bad, good = bad - without[0], good - without[1]
-        best = max(best, (bad + PRIOR_DOCS * prior) / (bad + good + PRIOR_DOCS))
-    return best
+class WordShares(dict):
+    """The highest share of toxic documents among each word's terms, held back by the prior and worked out once for each word.
+    ``without`` takes a document's own label out of the counts."""
+
+    def __init__(self, weights: dict, prior: float, without: tuple[int, int] = (0, 0)):
+        self.weights, self.prior, self.without = weights, prior, without
+
+    def __missing__(self, word: str) -> float:
+        best = 0.0
+        for term in terms({word}) & self.weights.keys():
+            bad, good = (n - own for n, own in zip(self.weights[term], self.without))
+            best = max(best, (bad + PRIOR_DOCS * self.prior) / (bad + good + PRIOR_DOCS))
+        self[word] = best
+        return best
+
+    def strongest(self, words: set[str]) -> float:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return max(map(self.__getitem__, words), default=0.0)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -210,9 +224,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     weights, prior, threshold = learn_terms(corpus, labels, model, id_col, text_col)
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer = Restorer(model)
+        restorer, shares = Restorer(model), WordShares(weights, prior)
         for part in parts:
-            raw = np.array([strongest(restorer.words(t) if isinstance(t, str) else set(), weights, prior) for t in part["text"]], float)
+            raw = np.array([shares.strongest(restorer.words(t) if isinstance(t, str) else set()) for t in part["text"]], float)
             score = np.where(raw < threshold, 0.5 * raw / threshold, 0.5 + 0.5 * (raw - threshold) / (1 - threshold + 1e-9))
             yield pd.DataFrame({"id": part["id"], "score": score.clip(0, 1), "predicted": (score >= 0.5).astype(np.int32)})
 
