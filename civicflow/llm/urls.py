@@ -1,12 +1,12 @@
 """URL filtering: site rules first, then the ratio of two character language models, as DataFrame operations only.
 
-URLs that a rule decides train one variable-order Markov model for accepted and one for rejected addresses.  A context is
-kept if it is among the most frequent; each order is smoothed with the next shorter one.  An address without a rule is judged by the
+URLs that a rule decides train one variable-order Markov model for accepted and one for rejected addresses.  All their
+n-grams count, in tables that grow with the input; each order is smoothed with the next shorter one.  An address without a rule is judged by the
 difference of its log-likelihoods per character, against a threshold that keeps nearly all accepted training
 addresses and never blocks one that is likelier under the accepted model.
 
-Each known n-gram stores how much its log-ratio differs from its own suffix's, so the longest known context's
-log-ratio is simply the sum over the n-grams that end at a character.
+The log-ratio of an n-gram that no training address has is that of its suffix.  It is worked out once for each n-gram of
+any address, from shorter to longer ones, so every character has the log-ratio after its longest known context.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path and scores 0; without training addresses of
 both kinds everything is allowed; repeated rows are judged alike; an empty table gives an empty result.
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from civicflow.llm.shared import durable
 
 ORDER = 5                # longest n-gram: four characters of context and the next one
-MAX_GRAMS = 50_000       # n-grams kept in the models, a few MB at most
 SMOOTHING = 2.0
 ACCEPTED_KEPT = 0.99     # share of accepted training addresses that the threshold lets through
 
@@ -56,34 +55,31 @@ def longest_rule(rules: Sequence[Rule]) -> tuple[Column, Column]:
     return names, verdicts
 
 
-def _grams(rows: DataFrame, *keep: str) -> DataFrame:
-    """All n-grams up to ORDER that end at each character of ``address``, read after blanks."""
+def _windows(rows: DataFrame, *keep: str) -> DataFrame:
+    """The ORDER characters that end at each character of ``address``, read after blanks, as ``gram``."""
     padded = F.concat(F.lit(" " * (ORDER - 1)), F.col("address"))
-    ends = rows.select(*keep, padded.alias("padded"), F.explode(F.sequence(F.lit(ORDER), F.length(padded))).alias("end"))
-    return ends.select(*keep, F.explode(F.array(*[F.col("padded").substr(F.col("end") - n + 1, F.lit(n)) for n in range(1, ORDER + 1)])).alias("gram"))
+    ends = rows.where("address <> ''").select(*keep, padded.alias("padded"), F.explode(F.sequence(F.lit(ORDER), F.length(padded))).alias("end"))
+    return ends.select(*keep, F.col("padded").substr(F.col("end") - ORDER + 1, F.lit(ORDER)).alias("gram"))
 
 
-def train_models(known: DataFrame) -> DataFrame:
-    """(gram, gain) from addresses with a count of accepted and rejected URLs."""
-    grams = _grams(known.where("address <> ''"), "accepted", "rejected").groupBy("gram").agg(
-        F.sum("accepted").cast("double").alias("a"), F.sum("rejected").cast("double").alias("r"))
-    # An n-gram is never more frequent than its suffix, so with shorter ones first every suffix of a kept one is kept.
-    kept = durable(grams.orderBy(F.desc(F.col("a") + F.col("r")), F.length("gram"), "gram").limit(MAX_GRAMS))
+def log_ratios(addresses: DataFrame) -> DataFrame:
+    """(gram, ratio) for all n-grams of the longest order, from addresses with a count of accepted and rejected URLs."""
+    windows = _windows(addresses, "accepted", "rejected").groupBy("gram").agg(F.sum("accepted").alias("a"), F.sum("rejected").alias("r"))
+    suffixes = F.explode(F.array(*[F.col("gram").substr(ORDER - n + 1, n) for n in range(1, ORDER + 1)]))
+    grams = durable(windows.select("a", "r", suffixes.alias("gram")).groupBy("gram").agg(
+        F.sum("a").cast("double").alias("a"), F.sum("r").cast("double").alias("r")))
     after = F.expr("substring(gram, 1, length(gram) - 1)")
-    contexts = kept.groupBy(after.alias("context")).agg(F.sum("a").alias("ca"), F.sum("r").alias("cr"))
-    rows = kept.withColumn("context", after).join(F.broadcast(contexts), "context").drop("context")
+    contexts = grams.groupBy(after.alias("context")).agg(F.sum("a").alias("ca"), F.sum("r").alias("cr"))
+    rows = durable(grams.withColumn("context", after).join(contexts, "context").drop("context"))
     letters = F.lit(96.0)   # printable characters, for those never seen
-    models = rows.where(F.length("gram") == 1).select(
-        "gram", *[((F.col(x) + SMOOTHING / letters) / (F.col("c" + x) + SMOOTHING)).alias("p" + x) for x in "ar"], F.lit(0.0).alias("below"))
-    done = models
-    for n in range(2, ORDER + 1):
-        shorter = models.select(F.col("gram").alias("suffix"), F.col("pa").alias("sa"), F.col("pr").alias("sr"))
-        models = (rows.where(F.length("gram") == n).withColumn("suffix", F.expr("substring(gram, 2)"))
-                  .join(F.broadcast(shorter), "suffix")
-                  .select("gram", *[((F.col(x) + SMOOTHING * F.col("s" + x)) / (F.col("c" + x) + SMOOTHING)).alias("p" + x) for x in "ar"],
-                          F.log(F.col("sa") / F.col("sr")).alias("below")))
-        done = done.unionByName(models)
-    return durable(done.select("gram", (F.log(F.col("pa") / F.col("pr")) - F.col("below")).alias("gain")))
+    shorter = rows.where(F.length("gram") == 1).withColumns({"sa": 1 / letters, "sr": 1 / letters, "below": F.lit(0.0)})
+    for n in range(1, ORDER + 1):
+        models = durable(shorter.select("gram", "a", "r", "below", *[
+            ((F.col(x) + SMOOTHING * F.col("s" + x)) / (F.col("c" + x) + SMOOTHING)).alias("p" + x) for x in "ar"]).select(
+            "gram", "pa", "pr", F.when(F.col("a") + F.col("r") > 0, F.log(F.col("pa") / F.col("pr"))).otherwise(F.col("below")).alias("ratio")))
+        suffix = models.select(F.col("gram").alias("suffix"), F.col("pa").alias("sa"), F.col("pr").alias("sr"), F.col("ratio").alias("below"))
+        shorter = rows.where(F.length("gram") == n + 1).withColumn("suffix", F.expr("substring(gram, 2)")).join(suffix, "suffix")
+    return models.select("gram", "ratio")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -93,10 +89,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path")).withColumns({"rule": name, "ruled": verdict})
     parts = parts.withColumn("address", F.concat("host", F.lower("path")))
     distinct = durable(parts.groupBy("address").agg(
-        F.count_if(F.col("ruled") == "allow").alias("accepted"), F.count_if(F.col("ruled") == "block").alias("rejected")))
-    gains = train_models(distinct.where("accepted + rejected > 0"))
-    scores = durable(_grams(distinct.where("address <> ''"), "address").join(F.broadcast(gains), "gram").groupBy("address")
-                     .agg((F.sum("gain") / F.length("address")).alias("score")))
+        F.count_if(F.col("ruled") == "allow").alias("accepted"), F.count_if(F.col("ruled") == "block").alias("rejected"))
+        .withColumn("number", F.monotonically_increasing_id()))
+    sums = _windows(distinct, "number").join(log_ratios(distinct), "gram").groupBy("number").agg(F.sum("ratio").alias("total"))
+    scores = durable(distinct.join(sums, "number").select("address", (F.col("total") / F.length("address")).alias("score")))
     totals = distinct.agg(F.sum("accepted"), F.sum("rejected")).first()
     threshold = None
     if all(totals):

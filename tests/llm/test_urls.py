@@ -1,5 +1,8 @@
 """Rules are applied by their longest fit, and free addresses by which kind they resemble."""
 
+import random
+import string
+
 from civicflow.llm import queries, urls
 
 
@@ -35,3 +38,14 @@ def test_free_addresses_follow_their_likeness(spark):
 def test_without_training_addresses(spark):
     assert judge(spark, ["https://a.io/x"])[0]["verdict"] == "allow"
     assert judge(spark, ["https://a.io/x"] * 3)[2]["verdict"] == "allow"
+
+
+def test_all_contexts_count(spark):
+    """A rare kind of address keeps its long contexts beside very many n-grams of the other kind.  All addresses are made up."""
+    rng = random.Random(4)
+    rejected = [f"{''.join(rng.choices(string.ascii_lowercase, k=60))}.net/" for _ in range(1500)]
+    accepted = ["qzxjv.org/fr/"]
+    pages = spark.createDataFrame([(u, int("org" in u), int("net" in u)) for u in rejected + accepted],
+                                  "address string, accepted int, rejected int")
+    ratios = {r["gram"]: r["ratio"] for r in urls.log_ratios(pages).collect()}
+    assert len(ratios) > 50_000 and ratios["qzxjv"] > 0.5
