@@ -2,7 +2,8 @@
 
 Every line's character shingles are hashed once and reduced to 32 minima.  Lines that agree in one of eight bands of four
 minima are candidates (a pair at the threshold is found with 98 %, at 0.9 with more than 99.99 %), the exact Jaccard
-similarity of their shingle sets decides, and distributed union-find joins what is linked.  The first line of each
+similarity of their shingle sets decides, and distributed union-find joins what is linked.  One changed word alters a large share of a
+short line's shingles, so lines of up to 200 characters are also compared by shorter ones, in which long lines would all look alike.  The first line of each
 component, by document id and line number, stays; the others are cut from their documents.
 
 A bucket never yields all its pairs.  Its lines are first compared with its smallest member; only lines that this leaves
@@ -24,6 +25,7 @@ from civicflow.llm.components import connected_components
 from civicflow.llm.shared import MAX_LONG, durable, unused_name
 
 SHINGLE_CHARS = 10
+SHORT_SHINGLE, SHORT_LINE = 4, 200      # characters of the shorter shingles, and of the longest line that has them
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
 
@@ -34,17 +36,21 @@ def _masks(n: int) -> list[int]:
     return [draw.getrandbits(32) - (1 << 31) for _ in range(n)]
 
 
-def _shingle(units: Column, i: Column) -> Column:
+def _shingle(units: Column, i: Column, width: Column) -> Column:
     """32-bit hash of the shingle at character ``i``; ``units`` is UTF-16, so every character has a known place."""
-    return F.hash(F.substring(units, i * 2 + 1, 2 * SHINGLE_CHARS))
+    return F.hash(F.substring(units, i * 2 + 1, width * 2))
 
 
-def _positions(units: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest((F.octet_length(units) / 2).cast("int") - SHINGLE_CHARS, F.lit(0)))
+def _positions(units: Column, width: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest((F.octet_length(units) / 2).cast("int") - width, F.lit(0)))
 
 
-def _shingle_set(units: Column) -> Column:
-    return F.array_distinct(F.transform(_positions(units), lambda i: _shingle(units, i)))
+def _shingle_set(units: Column, width: int) -> Column:
+    return F.array_distinct(F.transform(_positions(units, F.lit(width)), lambda i: _shingle(units, i, F.lit(width))))
+
+
+def _is_short(units: Column) -> Column:
+    return F.octet_length(units) <= 2 * SHORT_LINE
 
 
 def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -55,23 +61,31 @@ def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """(line, bands) with one row for each distinct line: its hash and the keys of its bands."""
+    """(line, bands) with one row for each distinct line and width of its shingles: its hash and the keys of its bands."""
+    widths = F.when(_is_short(F.col("units")), F.array(F.lit(SHINGLE_CHARS), F.lit(SHORT_SHINGLE))).otherwise(F.array(F.lit(SHINGLE_CHARS)))
     shingles = (lines.select("h1", "h2", F.encode("line", "UTF-16BE").alias("units"))
-                .select("h1", "h2", "units", F.explode(_positions(F.col("units"))).alias("i"))
-                .select("h1", "h2", _shingle(F.col("units"), F.col("i")).alias("h")))
-    minima = shingles.groupBy("h1", "h2").agg(*[
+                .select("h1", "h2", "units", F.explode(widths).alias("width"))
+                .select("h1", "h2", "width", "units", F.explode(_positions(F.col("units"), F.col("width"))).alias("i"))
+                .select("h1", "h2", "width", _shingle(F.col("units"), F.col("i"), F.col("width")).alias("h")))
+    minima = shingles.groupBy("h1", "h2", "width").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_masks(BANDS * ROWS))])
     return minima.select(F.col("h1").alias("line"), F.array(*[
-        F.xxhash64(F.lit(b), *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]).alias("bands"))
+        F.xxhash64(F.lit(b), "width", *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]).alias("bands"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines are similar enough by their exact shingle sets."""
+    """The pairs (a, b) whose lines are similar enough by their exact shingle sets, of either width if both are short."""
     both = (pairs.join(texts.select(F.col("h1").alias("a"), F.col("units").alias("units_a")), "a")
             .join(texts.select(F.col("h1").alias("b"), F.col("units").alias("units_b")), "b"))
-    sets = both.select("a", "b", _shingle_set(F.col("units_a")).alias("sa"), _shingle_set(F.col("units_b")).alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return sets.where(shared >= similarity * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+
+    def alike(width: int) -> Column:
+        sets = F.struct(_shingle_set(F.col("units_a"), width).alias("a"), _shingle_set(F.col("units_b"), width).alias("b"))
+        sizes = F.transform(F.array(sets), lambda s: F.struct(
+            F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("all")))[0]
+        return sizes["shared"] >= similarity * (sizes["all"] - sizes["shared"])
+
+    short = _is_short(F.col("units_a")) & _is_short(F.col("units_b"))
+    return both.where(alike(SHINGLE_CHARS) | (short & alike(SHORT_SHINGLE))).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

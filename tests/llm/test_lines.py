@@ -34,6 +34,17 @@ def test_repeated_and_nearly_repeated_lines_go(corpus):
     assert [got[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_one_change_in_a_short_line(corpus):
+    """A changed character or word leaves a near copy; another line of the same words isn't one."""
+    line = "The harbour office opens at nine and closes before the last ferry leaves for the islands"
+    pairs = [("Please send all questions to the editor by Friday.", "Please send all questions to the edidor by Friday."),
+             ("Our shop ships parcels to every town within two working days", "Our shop ships parcels to every town within six working days"),
+             (line, line.replace("nine", "five"))]
+    other = "The last ferry for the islands leaves before nine and the harbour office closes as it opens"
+    rows = dedup_lines(corpus([text for pair in pairs for text in pair] + [other])).collect()
+    assert sorted(r["doc_id"] for r in rows if r["text"]) == [0, 2, 4, 6]
+
+
 def test_large_group_with_distinct_members(corpus):
     base = [f"word{i}" for i in range(60)]
     texts = [" ".join([*base[:k % 60], f"edit{k}", *base[k % 60 + 1:]]) for k in range(300)]
