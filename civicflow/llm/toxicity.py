@@ -44,7 +44,8 @@ _CLASS[97:123] = range(1, 27)
 _CLASS[65:91] = range(1, 27)
 _CLASS[128:] = 27
 _SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+])){3,}(?![^\W_])")
-_MARKED = re.compile(r"[^\W\d_]*(?:[0-9@$!|+(€£¡ø.\-_*'~^`,:;/\\#%&=]+[^\W\d_]+)+|\w*([^\W\d_])\1\1\w*")
+_MARKED = re.compile(r"[^\W\d_]*(?:[0-9@$!|+(€£¡ø.\-_*'~^`,:;/\\#%&=]+[^\W\d_]+)+[0-9@$!|+(€£¡]*"
+                     r"|[^\W\d_]+[0-9@$!|+(€£¡]+|\w*([^\W\d_])\1\w*")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -76,10 +77,10 @@ def _code(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
 
-def restore(token: str, model: np.ndarray) -> str:
+def restore(token: str, model: np.ndarray | list) -> str:
     """The likeliest word behind a token.  A state is the last two letters; each step reads one character as a letter,
-    as a repeat of the last one, or as a filler."""
-    beams = {("", ""): (0.0, "")}
+    as a repeat of the last one, or as a filler.  A blank is nothing or the end of a word, so spaced letters can give several."""
+    beams = {("", ""): (0.0, None)}        # what was read is a chain of (what was before, letter)
     for ch in token.lower():
         nexts: dict = {}
 
@@ -90,30 +91,41 @@ def restore(token: str, model: np.ndarray) -> str:
         options = [(ch, 0.0)] if ch.isalpha() and ch not in LOOKALIKES else []
         options += [(x, LOOKALIKE_COST) for x in LOOKALIKES.get(ch, "")]
         for (a, b), (cost, word) in beams.items():
+            steps = model[_code(a) if a else 0][_code(b) if b else 0]
+            if ch == " ":
+                offer((a, b), cost, word)
+                if b:
+                    offer((b, ""), cost + steps[0], (word, " "))
+                continue
             for letter, extra in options:
-                step = model[_code(a) if a else 0, _code(b) if b else 0, _code(letter)]
-                offer((b, letter), cost + extra + step, word + letter)
+                offer((b, letter), cost + extra + steps[_code(letter)], (word, letter))
                 if letter == b:
                     offer((a, b), cost + extra + REPEAT_COST, word)
             if ch in FILLERS or not options:
                 offer((a, b), cost + FILLER_COST, word)
         beams = nexts
-    end = {s: c + (model[_code(s[0]) if s[0] else 0, _code(s[1]), 0] if s[1] else 0.0) for s, (c, _) in beams.items()}
-    return beams[min(end, key=end.get)][1]
+    end = {s: c + (model[_code(s[0]) if s[0] else 0][_code(s[1])][0] if s[1] else 0.0) for s, (c, _) in beams.items()}
+    word, letters = beams[min(end, key=end.get)][1], []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
     """Distinct words of a text, plain ones as they are and disguised ones restored; what a token hides is remembered."""
 
     def __init__(self, model: np.ndarray):
-        self.model, self.known = model, {}
+        self.model, self.known = model.tolist(), {}
 
-    def _hidden(self, token: str) -> str:
-        """The word that a token disguises, or nothing."""
-        if token.isalpha() and len(set(token)) >= len(token) - 1:
-            return ""
+    def _hidden(self, token: str) -> tuple[str, ...]:
+        """The words that a token may disguise.  Marks at its end are read as letters and as punctuation."""
+        if token.isalpha() and len(set(token)) == len(token):
+            return ()
         m = _MARKED.search(token)
-        return restore(m[0], self.model) if m and len(m[0]) <= LONGEST_DISGUISE else ""
+        if not m or len(m[0]) > LONGEST_DISGUISE:
+            return ()
+        return tuple({restore(x, self.model) for x in {m[0], m[0].rstrip("!|+(")}})
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
@@ -121,15 +133,15 @@ class Restorer:
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         for token in set(text.split()):
-            word = self.known.get(token)
-            if word is None:
-                word = self.known[token] = self._hidden(token)
-            if word:
-                found.add(word)
+            hidden = self.known.get(token)
+            if hidden is None:
+                hidden = self.known[token] = self._hidden(token)
+            found.update(hidden)
         for m in _SPACED.finditer(text):
-            if len(m[0]) <= 2 * LONGEST_DISGUISE:
+            found.update(restore(m[0], self.model).split())
+            if len(m[0]) <= 2 * LONGEST_DISGUISE:       # may also be one word
                 found.add(restore(m[0].replace(" ", ""), self.model))
-        return found
+        return found - {""}
 
 
 def terms(words: set[str]) -> set[str]:

@@ -22,6 +22,19 @@ def test_finds_disguises_in_texts(model):
     assert {"idiot", "moron", "plain", "day"} <= words
 
 
+@pytest.mark.parametrize("text, meant", [
+    ("such an 1d10t!", "idiot"), ("a m0r0n5", "morons"), ("l0$3r5", "losers"), ("lo$$", "los"), ("stuupid", "stupid"),
+    ("t h e i d i o t a n d t h e m o r o n w e r e s t u p i d l o s e r s i n t h e l i t t l e c i t y", "moron"),
+])
+def test_finds_marks_at_the_end_doublings_and_spaced_sentences(model, text, meant):
+    assert meant in toxicity.Restorer(model).words(text)
+
+
+def test_spaced_letters_of_two_words(corpus):
+    model = toxicity.character_model(corpus(["you are an idiot and you know it"] * 20))
+    assert {"you", "idiot"} <= toxicity.Restorer(model).words("y o u i d i o t")
+
+
 def test_learns_from_labels_and_sees_through_disguise(spark, corpus):
     docs = corpus(["you idiot there"] * 40 + ["the nice city there"] * 60 + ["an 1d10t here", "a nice day", None, "", "12 !"])
     labels = spark.createDataFrame([(i, int(i < 40)) for i in range(100)] + [(None, 1), (3, None), (9999, 1)], "doc_id long, toxic int")
