@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import benchmarks, fingerprints, language, lines, packing, repeats, sharding, simhash, toxicity, urls
+from civicflow.llm import (
+    alignment, benchmarks, byte_pairs, fingerprints, language, lines, packing, repeats, sharding, simhash, toxicity, urls,
+)
 from civicflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,9 +27,9 @@ def _fold(n: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
 
 
-def tokenizer_file() -> str:
-    """The sequence vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A vocabulary, by default that of the sequences, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,3 +93,19 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens that hold every document."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file())
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many byte-pair tokens every document has, and hashes of its ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks, spark).alias("ids"))
+    whole = docs.withColumn("decoded", byte_pairs.decoded(F.col("ids"), ranks, spark))
+    return whole.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokeniser fall together in every document."""
+    return alignment.align_tokenisers(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
