@@ -16,18 +16,19 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.llm.byte_pairs import SPLIT
 from civicflow.llm.shared import durable
 
 BATCH_BYTES = 1 << 19
@@ -51,20 +52,24 @@ def piece_bytes(piece: str) -> bytes:
 
 
 class Tokenisers:
-    """A byte-level tokeniser (A) and a sentence-piece one (B), with the bytes of every token of both."""
+    """A byte-level tokeniser (A) and a sentence-piece one (B), with the bytes of every token of both.
+
+    A is given as the JSON file of a byte-level model that numbers its tokens in the order of their merges and splits text as
+    ``byte_pairs`` does.
+    """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
+        model = json.loads(byte_level)
+        special = {t["id"] for t in model["added_tokens"]}
+        ranks = {byte_level_bytes(token): i for token, i in model["model"]["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        special = {t["id"] for t in json.loads(byte_level).get("added_tokens", [])}
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = token.encode() if i in special else byte_level_bytes(token)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.a_length, self.b_length = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
         self.pairs = self._pairs()
@@ -84,7 +89,7 @@ class Tokenisers:
 
     def encode(self, texts: list[str]) -> tuple[list, list]:
         """Ids of both, without those of texts that either tokeniser changes.  B puts a space before the text, and A is given one."""
-        a = [x.ids for x in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        a = [self.a.encode_ordinary(" " + t) for t in texts]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = b" " + text.encode("utf-8", "replace")
@@ -178,7 +183,7 @@ def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id
             for first, some in _runs(texts):
                 a_ids, b_ids = both.encode(some)
                 n_a, n_b = (np.array([len(x) for x in ids]) for ids in (a_ids, b_ids))
-                a, b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+                a, b = (np.array(list(chain.from_iterable(ids)), np.int64) for ids in (a_ids, b_ids))
                 # Texts stand one after another, and every text's end is a boundary on both sides.
                 found = align(both.a_length[a], both.b_length[b])
                 signed = group_texts(found, a, b) if len(a) else []

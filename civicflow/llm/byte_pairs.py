@@ -13,20 +13,21 @@ characters added after Unicode 16 may be split otherwise by other tokenisers.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Contractions, words, numbers and signs with the space before them, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 30        # above every rank
-PIECES_KEPT = 500_000
+PIECES_KEPT = 700_000
 _loaded: dict = {}
 
 
@@ -77,11 +78,12 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class PieceIds(dict):
-    """Ids by piece, as 32-bit integers; a piece is merged when it is first asked for."""
+class Codec(dict):
+    """Both directions for one vocabulary.  As a dictionary it keeps the ids of pieces, each merged when it is first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.split = ranks, regex.compile(SPLIT).findall
+        self.tokens = {rank: token for token, rank in ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
         ids = self[piece] = array("i", merge_bytes(piece.encode("utf-8", "replace"), self.ranks)).tobytes()
@@ -92,43 +94,63 @@ class PieceIds(dict):
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))) if text else b"", np.int32)
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
 
-def _vocabulary(data: bytes) -> tuple[PieceIds, dict[int, bytes]]:
-    """Both directions, loaded once in a worker process."""
-    key = zlib.crc32(data)
-    if key not in _loaded:
-        ranks = read_ranks(data)
-        _loaded[key] = PieceIds(ranks), {rank: token for token, rank in ranks.items()}
-    return _loaded[key]
 
-
-def _shared(spark: SparkSession, rank_file: str):
-    """The rank file, which is a few MB, as a broadcast value."""
+def _shared_codec(spark: SparkSession, rank_file: str) -> Callable[[], Codec]:
+    """A function for tasks that gives their worker process's codec.  The rank file, a few MB, is read here and broadcast."""
     with open(rank_file, "rb") as f:
-        return spark.sparkContext.broadcast(f.read())
+        data = f.read()
+    key, shared = zlib.crc32(data), spark.sparkContext.broadcast(data)
+
+    def codec() -> Codec:
+        if key not in _loaded:
+            _loaded[key] = Codec(read_ranks(shared.value))
+        return _loaded[key]
+
+    return codec
 
 
 def encoded(text: Column, rank_file: str, spark: SparkSession) -> Column:
     """Token ids of a text column, as ``array<int>``."""
-    data = _shared(spark, rank_file)
+    codec = _shared_codec(spark, rank_file)
 
     @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, _ = _vocabulary(data.value)
-        for part in parts:
-            yield pd.Series([pieces.encode(t) for t in part], dtype=object)
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(map(codec().encode, texts)), dtype=object)
 
     return encode(text)
 
 
 def decoded(ids: Column, rank_file: str, spark: SparkSession) -> Column:
     """The bytes that a column of token ids stands for; ids outside the vocabulary are an error."""
-    data = _shared(spark, rank_file)
+    codec = _shared_codec(spark, rank_file)
 
     @F.pandas_udf("binary")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        _, tokens = _vocabulary(data.value)
-        for part in parts:
-            yield pd.Series([b"" if x is None else b"".join(map(tokens.__getitem__, x.tolist())) for x in part], dtype=object)
+    def decode(rows: pd.Series) -> pd.Series:
+        return pd.Series([codec().decode([] if ids is None else ids.tolist()) for ids in rows], dtype=object)
 
     return decode(ids)
+
+
+def round_trips(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256): each text's ids, joined by commas, and what they decode to, as hashes.
+
+    Shows that a corpus survives encoding, and lets two encodings of it be compared, without storing the ids.
+    """
+    codec = _shared_codec(docs.sparkSession, rank_file)
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, decimal = codec(), {rank: b"%d" % rank for rank in codec().tokens}
+        for part in parts:
+            for first in range(0, len(part), 256):
+                rows = []
+                for doc, text in part.iloc[first:first + 256].itertuples(index=False):
+                    ids = own.encode(text).tolist()
+                    rows.append((doc, len(ids), hashlib.sha256(b",".join(map(decimal.__getitem__, ids))).hexdigest(),
+                                 hashlib.sha256(own.decode(ids)).hexdigest()))
+                yield pd.DataFrame(rows, columns=["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInPandas(run, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string").withColumnRenamed("id", id_col)

@@ -97,12 +97,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many byte-pair tokens every document has, and hashes of its ids and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), ranks, spark).alias("ids"))
-    whole = docs.withColumn("decoded", byte_pairs.decoded(F.col("ids"), ranks, spark))
-    return whole.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.round_trips(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:

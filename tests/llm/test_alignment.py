@@ -35,6 +35,8 @@ def test_align_equals_a_comparison_of_all_tokens():
 
 
 def test_documents(corpus, tokenizer):
+    from tokenizers import Tokenizer
+
     folder = os.path.dirname(tokenizer)
     files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     rng = random.Random(9)
@@ -46,9 +48,11 @@ def test_documents(corpus, tokenizer):
 
     with open(files[0], "rb") as a, open(files[1], "rb") as b:
         both = alignment.Tokenisers(a.read(), b.read())
+    library = Tokenizer.from_file(files[0])
+    library.encode_special_tokens = True
     expected, links, used = {}, {}, 0
     for i, text in enumerate(texts):
-        a, b = both.a.encode(" " + (text or ""), add_special_tokens=False).ids, both.b.encode(text or "")
+        a, b = library.encode(" " + (text or ""), add_special_tokens=False).ids, both.b.encode(text or "")
         a_bytes, b_bytes = [both.a_bytes[x] for x in a], [both.b_bytes[x] for x in b]
         if not text or not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
             expected[i], links[i] = (0, 0, 0, ""), []

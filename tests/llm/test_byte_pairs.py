@@ -1,5 +1,6 @@
 """Encoding equals repeated search for the lowest pair, and the installed library; decoding gives the text back."""
 
+import hashlib
 import os
 import random
 
@@ -52,9 +53,13 @@ def test_documents_equal_the_library_and_come_back(corpus, rank_file, spark):
     for r in rows:
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == library.encode_ordinary(text) and bytes(r["back"]) == text.encode()
+    hashes = {r["doc_id"]: tuple(r)[1:] for r in bp.round_trips(corpus(texts), rank_file).collect()}
+    assert hashes == {r["doc_id"]: (len(r["ids"]), *(hashlib.sha256(x).hexdigest() for x in (
+        ",".join(map(str, r["ids"])).encode(), (texts[r["doc_id"]] or "").encode()))) for r in rows}
 
 
 def test_empty_table_and_null_ids(corpus, rank_file, spark):
     docs = corpus(["a"])
     assert docs.where("false").select(bp.encoded(F.col("text"), rank_file, spark)).count() == 0
+    assert bp.round_trips(docs.where("false"), rank_file).count() == 0
     assert bytes(docs.select(bp.decoded(F.lit(None).cast("array<int>"), rank_file, spark)).first()[0]) == b""
