@@ -1,7 +1,7 @@
 """Every job of the library as a function of (spark, data_dir) over the tables of one data folder.
 
 ``data_dir`` holds one Parquet table per name (``export_files``, ``request_rows``, ``service_requests``,
-``replica_docs``, ``ingestion_log``, ``sync_log``, ``metric_samples``, ``anomaly_flags``).  Read-only queries
+``replica_docs``, ``ingestion_log``, ``sync_log``, ``metric_samples``, ``anomaly_flags``, ``csv_exports``).  Read-only queries
 return a lazy DataFrame.  Jobs that change tables (ingest, sync, anomaly upsert, quarantine) commit to a fresh
 snapshot store under the cluster's shared folder, seeded with the data folder's tables, and return the
 resulting table.
@@ -17,6 +17,7 @@ from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge,
 from civicflow.operators import isolation_forest as iforest
 from civicflow.plans import anomaly as anomaly_plan
 from civicflow.plans import ingest as ingest_plan
+from civicflow.plans import publish as publish_plan
 from civicflow.plans import refresh as refresh_plan
 from civicflow.plans import sync as sync_plan
 from civicflow.schemas import REQUEST_COLUMNS
@@ -143,6 +144,27 @@ def ingest_all_exports(spark, data_dir):
     return store.read("service_requests").select(*REQUEST_COLUMNS)
 
 
+def ingest_csv_exports(spark, data_dir):
+    """The stored table after loading every delivered CSV file from its text."""
+    store = open_store(spark, data_dir, "ingest-csv")
+    ingest_plan.ingest_csv_exports(store, store.read("csv_exports"))
+    return store.read("service_requests").select(*REQUEST_COLUMNS)
+
+
+def request_history(spark, data_dir):
+    """Every version of every request over the loads of all export files, and which deliveries began and ended it."""
+    store = open_store(spark, data_dir, "history")
+    publish_plan.write_request_history(store, store.read("request_rows"), store.read("export_files"))
+    return store.read("request_history")
+
+
+def publish_csv_exports(spark, data_dir, as_of: str = AS_OF):
+    """The document copy after loading each CSV file and replicating the year in its name."""
+    store = open_store(spark, data_dir, "publish-csv")
+    publish_plan.publish_csv_exports(store, store.read("csv_exports"), int(as_of[:4]))
+    return store.read("replica_docs")
+
+
 # --- profiles of the stored table -----------------------------------------------------------------------
 def request_range_profile(spark, data_dir):
     return profile.request_range_profile(_t(spark, data_dir).service_requests)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "export_files", "request_rows", "service_requests", "replica_docs",
-    "ingestion_log", "sync_log", "metric_samples", "anomaly_flags",
+    "ingestion_log", "sync_log", "metric_samples", "anomaly_flags", "csv_exports",
 )
 
 
