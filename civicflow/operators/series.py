@@ -12,7 +12,7 @@ chunk through a per-chunk summary, so no window ever spans a whole series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.series import SERIES_KEYS, anchored, is_counter, label
@@ -130,8 +130,8 @@ def counter_samples(samples: DataFrame) -> DataFrame:
     return with_previous(dedup_samples(samples.filter(is_counter(F.col("metric")))))
 
 
-def rate_from_stats(stats: DataFrame, range_seconds: int = RANGE_SECONDS) -> DataFrame:
-    """Extrapolated per-second rate of ranges holding at least two samples."""
+def rate_value(range_seconds: int = RANGE_SECONDS) -> Column:
+    """Extrapolated per-second rate from the columns of ``range_stats``; NULL for a range with one sample."""
     t = F.col("t") / F.lit(1e6)
     first = F.unix_micros("first_ts") / F.lit(1e6)
     last = F.unix_micros("last_ts") / F.lit(1e6)
@@ -144,8 +144,12 @@ def rate_from_stats(stats: DataFrame, range_seconds: int = RANGE_SECONDS) -> Dat
     inc = F.col("increase")
     ds = F.when((inc > 0) & (F.col("first_value") >= 0),
                 F.least(ds, span * F.col("first_value") / inc)).otherwise(ds)
-    rate = inc * (span + ds + de) / span / F.lit(float(range_seconds))
-    return stats.filter(F.col("samples") >= 2).withColumn("rate", rate)
+    return F.when(F.col("samples") >= 2, inc * (span + ds + de) / span / F.lit(float(range_seconds)))
+
+
+def rate_from_stats(stats: DataFrame, range_seconds: int = RANGE_SECONDS) -> DataFrame:
+    """Extrapolated per-second rate of ranges holding at least two samples."""
+    return stats.filter(F.col("samples") >= 2).withColumn("rate", rate_value(range_seconds))
 
 
 def counter_rate_from(samples: DataFrame, grid_end_micros: int) -> DataFrame:

@@ -4,7 +4,7 @@ Each statement lives beside the code of its query; this module only collects the
 views under their own names; the statements use each query's default parameters.
 """
 
-from civicflow.operators import anomalies, cleaning, deliveries, merge, profile, replica, series
+from civicflow.operators import anomalies, cleaning, deliveries, merge, profile, replica, series, trends
 from civicflow.plans import sync
 
 ORACLE_SQL: dict[str, str] = {
@@ -17,6 +17,8 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_window": profile.RECONCILE_WINDOW_SQL,
     "reconcile_by_year": profile.RECONCILE_BY_YEAR_SQL,
     "validate_consistency": profile.VALIDATE_CONSISTENCY_SQL,
+    "complaint_trends": trends.COMPLAINT_TRENDS_SQL,
+    "open_backlog": trends.OPEN_BACKLOG_SQL,
     "missing_location": anomalies.MISSING_LOCATION_SQL,
     "long_open_case": anomalies.LONG_OPEN_CASE_SQL,
     "anomaly_rule_flags": anomalies.ANOMALY_RULE_FLAGS_SQL,

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge, panels, profile, replica, series
+from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge, panels, profile, replica, series, trends
 from civicflow.operators import isolation_forest as iforest
 from civicflow.plans import anomaly as anomaly_plan
 from civicflow.plans import ingest as ingest_plan
@@ -190,6 +190,14 @@ def anomaly_breakdown(spark, data_dir):
     return profile.anomaly_breakdown(_t(spark, data_dir).anomaly_flags)
 
 
+def complaint_trends(spark, data_dir):
+    return trends.complaint_trends(_t(spark, data_dir).service_requests)
+
+
+def open_backlog(spark, data_dir, as_of: str = AS_OF):
+    return trends.open_backlog(_t(spark, data_dir).service_requests, as_of)
+
+
 # --- replica ----------------------------------------------------------------------------------------------
 def window_extract(spark, data_dir, year: int = 2023, cap=None):
     return replica.window_extract(_t(spark, data_dir).service_requests, year, cap)

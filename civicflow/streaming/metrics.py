@@ -25,10 +25,12 @@ def read_samples(spark, landing_dir: str, files_per_batch: int = 1) -> DataFrame
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 
 
-def rate_stream(samples: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Per counter series and closed range: the extrapolated rate (as ``counter_rate``)."""
-    shifted = (samples.filter(is_counter(F.col("metric")))
-               .withColumn("ts_key", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
+def closed_ranges(samples: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """What ``range_stats`` gives for each series and range, once the watermark has passed the range's end.
+
+    ``closed_at`` carries the watermark on to further stateful steps.
+    """
+    shifted = (samples.withColumn("ts_key", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
                .withWatermark("ts_key", lateness))
     windows = (
         shifted.groupBy(F.window("ts_key", f"{RANGE_SECONDS} seconds", f"{STEP_SECONDS} seconds"), *SERIES_KEYS)
@@ -36,21 +38,26 @@ def rate_stream(samples: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
     # Sort by (ts, received_at, -value) so the first element per ts is the sample that wins deduplication.
     pts = F.array_sort(F.filter(F.col("pts"), lambda p: ~F.isnan(p.value)))
-    stats = (
-        windows.select(F.col("window.end").alias("eval_ts"), *SERIES_KEYS, pts.alias("p"))
+    return (
+        windows.select(F.col("window.end").alias("eval_ts"), F.window_time("window").alias("closed_at"), *SERIES_KEYS, pts.alias("p"))
         .withColumn("p", F.expr("filter(p, (x, i) -> i = 0 OR p[i - 1].ts <> x.ts)"))
         .withColumn("samples", F.size("p"))
-        .filter(F.col("samples") >= 2)
+        .filter(F.col("samples") >= 1)
         .select(
-            "eval_ts", *SERIES_KEYS, "samples",
+            "eval_ts", "closed_at", *SERIES_KEYS, "samples",
             F.unix_micros("eval_ts").alias("t"),
             F.col("p")[0].ts.alias("first_ts"), F.col("p")[0].value.alias("first_value"),
-            F.element_at("p", -1).ts.alias("last_ts"),
-            F.expr("aggregate(sequence(1, size(p) - 1), 0D, (acc, i) -> acc + "
-                   "IF(p[i].value < p[i - 1].value, p[i].value, p[i].value - p[i - 1].value))").alias("increase"),
+            F.element_at("p", -1).ts.alias("last_ts"), F.element_at("p", -1).value.alias("last_value"),
+            F.expr("IF(size(p) < 2, 0D, aggregate(sequence(1, size(p) - 1), 0D, (acc, i) -> acc + "
+                   "IF(p[i].value < p[i - 1].value, p[i].value, p[i].value - p[i - 1].value)))").alias("increase"),
         )
     )
-    return rate_from_stats(stats).select(*SERIES_KEYS, "eval_ts", "rate")
+
+
+def rate_stream(samples: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Per counter series and closed range: the extrapolated rate (as ``counter_rate``)."""
+    counters = samples.filter(is_counter(F.col("metric")))
+    return rate_from_stats(closed_ranges(counters, lateness)).select(*SERIES_KEYS, "eval_ts", "rate")
 
 
 def start_rate_stream(spark, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
