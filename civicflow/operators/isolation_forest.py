@@ -105,6 +105,43 @@ class IsolationForestModel:
         return np.power(2.0, -mean / float(average_path([self.sample_size])[0]))
 
 
+def _model(nodes: pd.DataFrame, n_trees: int, m: int, max_depth: int) -> IsolationForestModel:
+    """All trees as arrays, from one row for each node."""
+    width = int(nodes["node"].max()) + 1
+    shape = (n_trees, width)
+    feature = np.full(shape, -1, dtype=np.int64)
+    threshold = np.zeros(shape)
+    left = np.zeros(shape, dtype=np.int64)
+    right = np.zeros(shape, dtype=np.int64)
+    leaf_path = np.zeros(shape)
+    t, k = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
+    feature[t, k] = nodes["feature"].to_numpy()
+    threshold[t, k] = nodes["threshold"].to_numpy()
+    left[t, k] = nodes["left"].to_numpy()
+    right[t, k] = nodes["right"].to_numpy()
+    leaf_path[t, k] = nodes["depth"].to_numpy() + average_path(nodes["size"].to_numpy())
+    return IsolationForestModel(feature, threshold, left, right, leaf_path, m, max_depth)
+
+
+def flag_outliers(x: np.ndarray, contamination: float = 0.3, n_trees: int = 100, sample_size: int = 256, seed: int = 42) -> np.ndarray:
+    """Fit a forest on the rows of an array and say which of them are outliers: at most ``contamination`` of all.
+
+    For groups that are small enough for one task; ``location_outlier`` does the same for a table of any size.
+    """
+    n = len(x)
+    if n < 2:
+        return np.zeros(n, bool)
+    m = min(sample_size, n)
+    max_depth = math.ceil(math.log2(m))
+    nodes = []
+    for tree in range(n_trees):
+        rng = np.random.default_rng([seed, tree])
+        nodes += [(tree, *node) for node in _grow(x[np.sort(rng.choice(n, m, replace=False))], rng, max_depth)]
+    columns = ["tree", "node", "feature", "threshold", "left", "right", "depth", "size"]
+    scores = _model(pd.DataFrame(nodes, columns=columns), n_trees, m, max_depth).score(x)
+    return scores > np.sort(scores)[math.ceil((1 - contamination) * n) - 1]
+
+
 def fit(features: DataFrame, key: str, cols: list[str], n_trees: int = 100, sample_size: int = 256,
         seed: int = 42) -> IsolationForestModel:
     n_rows = features.count()
@@ -132,20 +169,7 @@ def fit(features: DataFrame, key: str, cols: list[str], n_trees: int = 100, samp
         return IsolationForestModel(empty.astype(int) - 1, empty, empty.astype(int), empty.astype(int),
                                     empty, 0, 0)
     nodes = per_tree.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
-    width = int(nodes["node"].max()) + 1
-    shape = (n_trees, width)
-    feature = np.full(shape, -1, dtype=np.int64)
-    threshold = np.zeros(shape)
-    left = np.zeros(shape, dtype=np.int64)
-    right = np.zeros(shape, dtype=np.int64)
-    leaf_path = np.zeros(shape)
-    t, k = nodes["tree"].to_numpy(), nodes["node"].to_numpy()
-    feature[t, k] = nodes["feature"].to_numpy()
-    threshold[t, k] = nodes["threshold"].to_numpy()
-    left[t, k] = nodes["left"].to_numpy()
-    right[t, k] = nodes["right"].to_numpy()
-    leaf_path[t, k] = nodes["depth"].to_numpy() + average_path(nodes["size"].to_numpy())
-    return IsolationForestModel(feature, threshold, left, right, leaf_path, m, max_depth)
+    return _model(nodes, n_trees, m, max_depth)
 
 
 def score(features: DataFrame, model: IsolationForestModel, key: str, cols: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge, panels, profile, replica, series, trends
+from civicflow.operators import alerts, anomalies, cleaning, deliveries, merge, panels, profile, replica, screening, series, trends
 from civicflow.operators import isolation_forest as iforest
 from civicflow.plans import anomaly as anomaly_plan
 from civicflow.plans import ingest as ingest_plan
@@ -22,6 +22,7 @@ from civicflow.plans import refresh as refresh_plan
 from civicflow.plans import sync as sync_plan
 from civicflow.schemas import REQUEST_COLUMNS
 from civicflow.session import configure, run_folder
+from civicflow.sources.csv_files import parse_csv_files
 from civicflow.sources.store import SnapshotStore
 from civicflow.sources.tables import TABLES, Tables, table_path
 
@@ -309,6 +310,14 @@ def detect_anomalies(spark, data_dir, as_of: str = AS_OF, seed: int = 42):
     return anomaly_plan.run_anomaly_job(store, as_of, seed)
 
 
+def screen_csv_exports(spark, data_dir, as_of: str = AS_OF, seed: int = 42):
+    """Anomalous requests of each delivered CSV file; detectors that a file has no columns for are logged."""
+    parsed = iforest.materialize(parse_csv_files(_t(spark, data_dir).csv_exports))
+    for row in screening.skipped_detectors(parsed).collect():
+        log.warning("file %s screened without %s", row["file_path"], ", ".join(row["skipped"]))
+    return screening.screen_csv_files(parsed, as_of, seed)
+
+
 # --- metric series ----------------------------------------------------------------------------------------
 def select_series(spark, data_dir):
     return series.select_series(_t(spark, data_dir).metric_samples)
