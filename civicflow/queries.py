@@ -22,6 +22,7 @@ from civicflow.plans import refresh as refresh_plan
 from civicflow.plans import sync as sync_plan
 from civicflow.schemas import REQUEST_COLUMNS
 from civicflow.session import configure, run_folder
+from civicflow.sources import json_documents
 from civicflow.sources.csv_files import parse_csv_files
 from civicflow.sources.store import SnapshotStore
 from civicflow.sources.tables import TABLES, Tables, table_path
@@ -107,11 +108,12 @@ def constraint_violations(spark, data_dir):
 
 # --- loading into the stored table ----------------------------------------------------------------------
 def upsert_requests(spark, data_dir):
-    """The merged table is committed as a new version, so a failed write leaves the stored one as it was."""
+    """The years that change are committed as a new version, so a failed write leaves the stored table as it was."""
     store = open_store(spark, data_dir, "upsert-requests")
-    cleaned = cleaning.clean_requests(store.read("request_rows"))
-    store.commit({"service_requests": merge.upsert_requests(store.read("service_requests"), cleaned, store.read("export_files"))},
-                 note={"job": "upsert requests"})
+    incoming = iforest.materialize(merge.latest_incoming(cleaning.clean_requests(store.read("request_rows")), store.read("export_files")))
+    years = merge.touched_years(store.read("service_requests"), incoming)
+    merged = merge.upsert_by_key(store.read("service_requests", years).select(*REQUEST_COLUMNS), incoming)
+    store.commit({"service_requests": merged}, note={"job": "upsert requests"}, years={"service_requests": years})
     return store.read("service_requests")
 
 
@@ -216,6 +218,19 @@ def upsert_documents(spark, data_dir):
     return store.read("replica_docs")
 
 
+def document_backup(spark, data_dir):
+    """The document copy, restored from its backup; lines that can't be restored go to the run's ``unusable_lines`` table."""
+    store = open_store(spark, data_dir, "backup")
+    docs, folder = store.read("replica_docs"), f"{store.root}/backup"
+    json_documents.write_documents(docs, folder)
+    lines = json_documents.read_lines(spark, folder)
+    store.commit({"restored": json_documents.usable_documents(lines), "unusable_lines": json_documents.unusable_lines(lines)}, note={"job": "backup"})
+    before, after = docs.count(), store.read("restored").count()
+    if before != after:
+        log.warning("backup restored %d of %d documents", after, before)
+    return store.read("restored")
+
+
 def upsert_outcome(spark, data_dir):
     t = _t(spark, data_dir)
     return replica.upsert_outcome(t.replica_docs, replica.to_documents(t.service_requests))

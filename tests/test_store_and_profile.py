@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from civicflow.operators.merge import touched_years, upsert_by_key
 from civicflow.operators.profile import ConsistencyError, check_consistency, validate_consistency
 from civicflow.sources.store import SnapshotStore
 
@@ -27,3 +30,38 @@ def test_snapshot_versions(spark, tmp_path):
     with pytest.raises(Exception):
         store.commit({"a": bad})
     assert store.version() == 2 and store.read("a").count() == 3
+
+
+def files_of(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_only_touched_years_are_written(spark, tmp_path):
+    """Made-up requests: one moves to another year, one year is emptied, and rows without a created time stay."""
+    def rows(*pairs):
+        return spark.createDataFrame([(k, dt.datetime(y, 1, 1) if y else None) for k, y in pairs], "unique_key long, created_date timestamp_ntz")
+
+    rows((1, 2019), (2, 2020), (3, 2020), (4, 2021), (5, None)).write.parquet(str(tmp_path / "seed"))
+    store = SnapshotStore(spark, str(tmp_path / "store"), {"t": str(tmp_path / "seed")})
+
+    def held():
+        return {r[0]: r[1] and r[1].year for r in store.read("t").collect()}
+
+    incoming = rows((2, 2021), (6, 2021))
+    years = touched_years(store.read("t"), incoming)
+    assert sorted(years) == [2020, 2021]
+    store.commit({"t": upsert_by_key(store.read("t", years), incoming)}, years={"t": years})
+    assert held() == {1: 2019, 2: 2021, 3: 2020, 4: 2021, 5: None, 6: 2021} and store.read("t").count() == 6
+    before = files_of(tmp_path)
+    folders = store.manifest()["t"]["years"]
+
+    store.commit({"t": store.read("t", [2020]).where("false")}, years={"t": [2020]})
+    assert held() == {1: 2019, 2: 2021, 4: 2021, 5: None, 6: 2021}
+    assert store.manifest()["t"]["years"]["2021"] == folders["2021"]
+    assert before.items() <= files_of(tmp_path).items()
+    store.commit({"t": rows((7, None))}, years={"t": [None]})
+    assert held() == {1: 2019, 2: 2021, 4: 2021, 6: 2021, 7: None}
+    assert {r[0] for r in store.read("t", [2019, None]).collect()} == {1, 7}
+    with pytest.raises(ValueError):
+        store.commit({"t": rows((8, 2018))}, years={"t": [2019]})
+    assert 8 not in held()
