@@ -130,6 +130,15 @@ def counter_samples(samples: DataFrame) -> DataFrame:
     return with_previous(dedup_samples(samples.filter(is_counter(F.col("metric")))))
 
 
+def metric_ranges(samples: DataFrame, grid_end_micros: int | None = None) -> DataFrame:
+    """``range_stats`` of all series, with previous samples, from one pass over the samples.
+
+    Rates, last values and instant rates all read from this.  A filter on metric or labels put on the result reaches the scan.
+    """
+    end = grid_end_micros if grid_end_micros is not None else _grid_end(samples)
+    return range_stats(with_previous(dedup_samples(samples)), end if end is not None else -1)
+
+
 def rate_value(range_seconds: int = RANGE_SECONDS) -> Column:
     """Extrapolated per-second rate from the columns of ``range_stats``; NULL for a range with one sample."""
     t = F.col("t") / F.lit(1e6)

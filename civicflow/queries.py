@@ -367,47 +367,47 @@ def late_sample_audit(spark, data_dir):
 
 
 def system_cpu_percent(spark, data_dir):
-    return panels.system_cpu_percent(_t(spark, data_dir).metric_samples)
+    return panels.system_cpu_percent(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def system_memory_percent(spark, data_dir):
-    return panels.system_memory_percent(_t(spark, data_dir).metric_samples)
+    return panels.system_memory_percent(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def store_cpu_percent(spark, data_dir):
-    return panels.store_cpu_percent(_t(spark, data_dir).metric_samples)
+    return panels.store_cpu_percent(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def store_memory_mib(spark, data_dir):
-    return panels.store_memory_mib(_t(spark, data_dir).metric_samples)
+    return panels.store_memory_mib(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def db_queries_per_second(spark, data_dir):
-    return panels.db_queries_per_second(_t(spark, data_dir).metric_samples)
+    return panels.db_queries_per_second(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def doc_ops_per_second(spark, data_dir):
-    return panels.doc_ops_per_second(_t(spark, data_dir).metric_samples)
+    return panels.doc_ops_per_second(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def sync_mismatch_status(spark, data_dir):
-    return panels.sync_mismatch_status(_t(spark, data_dir).metric_samples)
+    return panels.sync_mismatch_status(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def store_count_panels(spark, data_dir):
-    return panels.store_count_panels(_t(spark, data_dir).metric_samples)
+    return panels.store_count_panels(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def db_connections(spark, data_dir):
-    return panels.db_connections(_t(spark, data_dir).metric_samples)
+    return panels.db_connections(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def disk_io_rates(spark, data_dir):
-    return panels.disk_io_rates(_t(spark, data_dir).metric_samples)
+    return panels.disk_io_rates(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def sync_status_indicator(spark, data_dir):
-    return panels.sync_status_indicator(_t(spark, data_dir).metric_samples)
+    return panels.sync_status_indicator(series.metric_ranges(_t(spark, data_dir).metric_samples))
 
 
 def metric_dashboard(spark, data_dir):

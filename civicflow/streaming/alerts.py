@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
-from civicflow.functions.series import anchored, label
-from civicflow.operators.alerts import PROVISIONED_RULES, SERIES, breaches
-from civicflow.operators.series import rate_value
+from civicflow.operators.alerts import PROVISIONED_RULES, SERIES, rule_rows
 from civicflow.streaming.metrics import LATENESS, closed_ranges, read_samples
 
 MINUTE = 60_000_000
@@ -28,16 +26,8 @@ MINUTE = 60_000_000
 
 def rule_value_stream(samples: DataFrame, rules=PROVISIONED_RULES, lateness: str = LATENESS) -> DataFrame:
     """(rule, job, instance, minute, breach, closed_at) for each closed minute at which a rule has a value."""
-    values = []
-    for rule in rules:
-        value = (rate_value() if rule.kind == "rate" else F.col("last_value")) * F.lit(rule.scale)
-        applies = (F.col("metric") == rule.metric) & value.isNotNull()
-        if rule.job_pattern:
-            applies &= F.coalesce(label("job").rlike(anchored(rule.job_pattern)), F.lit(False))
-        values.append(F.when(applies, F.struct(F.lit(rule.name).alias("rule"), breaches(value, rule).alias("breach"))))
-    ranges = closed_ranges(samples.filter(F.col("metric").isin(*{r.metric for r in rules})), lateness)
-    return ranges.select(label("job").alias("job"), label("instance").alias("instance"), F.col("t").alias("minute"), "closed_at",
-                         F.inline(F.filter(F.array(*values), lambda v: v.isNotNull())))
+    used = samples.filter(F.col("metric").isin(*{r.metric for r in rules}))
+    return rule_rows(closed_ranges(used, lateness), rules, "t", "closed_at").withColumnRenamed("t", "minute").drop("value")
 
 
 def judge_minutes(breached: dict[int, bool], first: int, last: int, since: int | None, hold: int) -> tuple[list[tuple[int, str]], int | None]:

@@ -9,6 +9,8 @@ rate is computed from it with higher-order functions when the window closes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,8 @@ from civicflow.functions.series import SERIES_KEYS, is_counter
 from civicflow.operators.series import RANGE_SECONDS, STEP_SECONDS, counter_rate_from, rate_from_stats
 from civicflow.schemas import METRIC_SAMPLE_SCHEMA
 
+log = logging.getLogger(__name__)
+
 LATENESS = "35 minutes"
 
 
@@ -69,13 +73,19 @@ def start_rate_stream(spark, landing_dir: str, out_dir: str, checkpoint: str, fi
     return w.start()
 
 
-def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the stream dropped as later than the allowed lateness, over the progress it still remembers."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", []):
-            d = op if isinstance(op, dict) else op.__dict__
-            total += int(d.get("numRowsDroppedByWatermark", 0) or 0)
+def await_counting_late(query: StreamingQuery, every_seconds: int = 5) -> int:
+    """Wait until the stream ends; returns, and logs, how many rows it dropped as later than the allowed lateness.
+
+    Spark remembers the progress of the last hundred batches only, so it is read again and again.
+    """
+    dropped, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(every_seconds)
+        for p in query.recentProgress:
+            dropped[p["batchId"]] = max(dropped.get(p["batchId"], 0), sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"]))
+    total = sum(dropped.values())
+    if total:
+        log.warning("%d samples came too late and were dropped", total)
     return total
 
 
@@ -98,33 +108,21 @@ def close_open_ranges(samples: DataFrame, emitted_before_micros: int | None, gri
     return counter_rate_from(tail, grid_end_micros).filter(F.unix_micros("eval_ts") > F.lit(lo))
 
 
-def dedup_batch(batch: DataFrame, sink_dir: str, lateness_seconds: int = 35 * 60) -> DataFrame:
-    """Samples of one micro-batch not yet stored: the earliest-received row per identity (ties: larger value,
-    NaN smallest), minus identities the sink already holds within the lateness horizon."""
+def dedup_stream(samples: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each sample identity (series and ``ts``) once, as its earliest-received row; ties keep the larger value, NaN counting as smallest.
+
+    Identities wait in the state until the allowed lateness has passed them, so a later row can't be earlier and nothing stored is
+    ever read again.
+    """
     order = F.struct(F.col("received_at"), F.when(F.isnan("value"), F.lit(float("inf"))).otherwise(-F.col("value")))
-    best = (batch.groupBy(*SERIES_KEYS, "ts")
+    return (samples.withWatermark("ts", lateness).groupBy(*SERIES_KEYS, "ts")
             .agg(F.min_by(F.struct("value", "received_at"), order).alias("s"))
             .select(*SERIES_KEYS, "ts", "s.value", "s.received_at"))
-    spark = batch.sparkSession
-    try:
-        stored = spark.read.schema(METRIC_SAMPLE_SCHEMA).parquet(sink_dir)
-    except Exception:
-        return best
-    lo = batch.agg(F.min("ts")).first()[0]
-    if lo is None:
-        return best
-    seen = stored.filter(F.col("ts") >= F.lit(lo)).select(*SERIES_KEYS, "ts")
-    return best.join(seen, [*SERIES_KEYS, "ts"], "left_anti")
 
 
 def start_sample_dedup(spark, landing_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = 1,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append every sample identity once to ``sink_dir``; a re-run batch finds its rows already stored."""
-
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        dedup_batch(batch, sink_dir).write.mode("append").parquet(sink_dir)
-
-    w = (read_samples(spark, landing_dir, files_per_batch).writeStream.foreachBatch(store)
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 seconds")
-    return w.start()
+                       available_now: bool = True, lateness: str = LATENESS) -> StreamingQuery:
+    """Append every sample identity once to ``sink_dir``, when it can't change any more."""
+    kept = dedup_stream(read_samples(spark, landing_dir, files_per_batch), lateness)
+    w = kept.writeStream.outputMode("append").format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 seconds")).start()
