@@ -11,7 +11,6 @@ nothing; if no language can be learned everything is ``und``; repeated rows are
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ DOCS_PER_LANGUAGE = 1_000     # aimed at in the training sample
 MAX_SAMPLE = 6_000            # all languages together
 ACCEPTED_RIGHT = 0.99         # share of accepted answers that should be right
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.full(256, 32, np.uint32)
 _FOLDED[65:91] = range(97, 123)
 _FOLDED[97:123] = range(97, 123)
@@ -71,7 +69,7 @@ class LanguageModel:
         for first, docs in byte_batches(texts):
             p = softmax((averaged(docs, self.scores) + self.bias) / self.temperature)
             for i, (k, score) in enumerate(zip(p.argmax(1), p.max(1)), first):
-                if isinstance(texts[i], str) and _LETTER.search(texts[i]):
+                if isinstance(texts[i], str) and any(map(str.isalpha, texts[i])):
                     names[i], best[i] = self.languages[k], score
         return names, best
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.shared import durable
+from civicflow.llm.shared import durable, partitions
 
 SEQUENCE = 2048
 END = 0
@@ -63,10 +63,10 @@ class WordTokens(dict):
         rows = [t.encode("utf-8", "replace").lower().replace(b"\n", b" ").split(b" ") for t in texts]
         if len(self) > _WORDS_KEPT:
             self.clear()
-        new = set().union(*rows) - self.keys()
+        new = {w for w in set().union(*rows) if w not in self}      # the words at hand are far fewer than those kept
         # A letter with one closing sign is two pieces, so such words share the ids of the bare one.
         closed = {w: w[:-1] for w in new if len(w) > 1 and w[-1] in b".,;:!?" and 97 <= w[-2] <= 122}
-        bare = (new - closed.keys() | set(closed.values()) | {w[-1:] for w in closed}) - self.keys()
+        bare = {w for w in (new - closed.keys()).union(closed.values(), (w[-1:] for w in closed)) if w not in self}
         self.learn([w for w in bare if b"0" not in w])
         self.update((w, self.encode(w).tobytes()) for w in bare if b"0" in w)
         self.update((w, self[stem] + self[w[-1:]]) for w, stem in closed.items())
@@ -226,9 +226,11 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE, block_pieces: int = B
         placed["offset"] = placed.groupby("sequence_id")["length"].cumsum() - placed["length"]
         return placed[["row", "sequence_id", "offset"]]
 
+    # Islands are small rows with long work, so they are dealt to a stated number of tasks, which Spark doesn't merge by size.
     islands = items.groupBy("block").applyInPandas(settle, row)
     for _ in range(EPOCHS):
-        islands = islands.groupBy("block", "island").applyInPandas(live, row)
+        dealt = islands.repartition(partitions(pieces.sparkSession), "block", "island")
+        islands = dealt.groupBy("block", "island").applyInPandas(live, row)
     placed = items.groupBy("block").cogroup(islands.groupBy("block")).applyInPandas(choose, "row long, sequence_id long, offset long")
     full = numbered.where(F.col("length") == length).select("*", (-F.col("row") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return short.join(placed, "row").unionByName(full).drop("row")

@@ -23,3 +23,10 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.predict_languages(docs, language.learn_languages(docs)).first()["lang_pred"] == "und"
     assert language.predict_languages(docs.where("false"), language.learn_languages(docs)).count() == 0
+
+
+def test_signs_that_only_look_like_letters():
+    """Superscripts, fractions and Roman numerals are numbers, so a text of them has no language."""
+    model = language.train(["ein kleines haus"] * 10 + ["a little house"] * 10, ["de"] * 10 + ["en"] * 10)
+    names, scores = model.predict(["²³ ½ Ⅷ _ 12", "½ haus"])
+    assert names == ["und", "de"] and scores[0] == 0
