@@ -17,8 +17,9 @@ an empty result.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.components import connected_components
@@ -28,6 +29,8 @@ SHINGLE_CHARS = 10
 SHORT_SHINGLE, SHORT_LINE = 4, 200      # characters of the shorter shingles, and of the longest line that has them
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 4
+WORDS = 4                               # of 64 bits in a line's bitmap of shingles
+RUN = 8                                 # shingles hashed for each exploded row
 
 
 def _masks(n: int) -> list[int]:
@@ -41,12 +44,13 @@ def _shingle(units: Column, i: Column, width: Column) -> Column:
     return F.hash(F.substring(units, i * 2 + 1, width * 2))
 
 
-def _positions(units: Column, width: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest((F.octet_length(units) / 2).cast("int") - width, F.lit(0)))
+def _last(units: Column, width: Column) -> Column:
+    """Where the last shingle begins."""
+    return F.greatest((F.octet_length(units) / 2).cast("int") - width, F.lit(0))
 
 
-def _shingle_set(units: Column, width: int) -> Column:
-    return F.array_distinct(F.transform(_positions(units, F.lit(width)), lambda i: _shingle(units, i, F.lit(width))))
+def _shingle_set(units: Column, width: Column) -> Column:
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), _last(units, width)), lambda i: _shingle(units, i, width)))
 
 
 def _is_short(units: Column) -> Column:
@@ -60,44 +64,74 @@ def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.trim("line") != "").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
 
 
-def line_bands(lines: DataFrame) -> DataFrame:
-    """(line, bands) with one row for each distinct line and width of its shingles: its hash and the keys of its bands."""
+def shingle_runs(texts: DataFrame) -> DataFrame:
+    """(h1, width, n, s0, s1 ...): shingle hashes of each line of ``texts``, a run of them in a row, and how many there are."""
     widths = F.when(_is_short(F.col("units")), F.array(F.lit(SHINGLE_CHARS), F.lit(SHORT_SHINGLE))).otherwise(F.array(F.lit(SHINGLE_CHARS)))
-    shingles = (lines.select("h1", "h2", F.encode("line", "UTF-16BE").alias("units"))
-                .select("h1", "h2", "units", F.explode(widths).alias("width"))
-                .select("h1", "h2", "width", "units", F.explode(_positions(F.col("units"), F.col("width"))).alias("i"))
-                .select("h1", "h2", "width", _shingle(F.col("units"), F.col("i"), F.col("width")).alias("h")))
-    minima = shingles.groupBy("h1", "h2", "width").agg(*[
-        F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_masks(BANDS * ROWS))])
-    return minima.select(F.col("h1").alias("line"), F.array(*[
+    runs = (texts.select("h1", F.encode("line", "UTF-16BE").alias("units"))
+            .select("h1", "units", F.explode(widths).alias("width"))
+            .select("h1", "units", "width", _last(F.col("units"), F.col("width")).alias("last"))
+            .select("h1", "units", "width", "last", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(RUN))).alias("i")))
+    return runs.select("h1", "width", (F.col("last") + 1).alias("n"), *[
+        _shingle(F.col("units"), F.least(F.col("i") + k, F.col("last")), F.col("width")).alias(f"s{k}") for k in range(RUN)])
+
+
+def line_bands(texts: DataFrame) -> DataFrame:
+    """(h1, width, bands) with the keys of each line's bands.  ``texts`` is dealt out by ``h1`` already, so the minima need no shuffle."""
+    minima = shingle_runs(texts).groupBy("h1", "width").agg(*[
+        F.min(F.least(*[F.col(f"s{k}").bitwiseXOR(F.lit(m)) for k in range(RUN)])).alias(f"m{i}")
+        for i, m in enumerate(_masks(BANDS * ROWS))])
+    return minima.select("h1", "width", F.array(*[
         F.xxhash64(F.lit(b), "width", *[f"m{b * ROWS + i}" for i in range(ROWS)]) for b in range(BANDS)]).alias("bands"))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose lines are similar enough by their exact shingle sets, of either width if both are short."""
-    both = (pairs.join(texts.select(F.col("h1").alias("a"), F.col("units").alias("units_a")), "a")
-            .join(texts.select(F.col("h1").alias("b"), F.col("units").alias("units_b")), "b"))
+def candidate_lines(lines: DataFrame) -> DataFrame:
+    """(h1, line, places): the distinct lines that share a bucket with others, and each such bucket with its smallest line.
 
-    def alike(width: int) -> Column:
-        sets = F.struct(_shingle_set(F.col("units_a"), width).alias("a"), _shingle_set(F.col("units_b"), width).alias("b"))
-        sizes = F.transform(F.array(sets), lambda s: F.struct(
-            F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("all")))[0]
-        return sizes["shared"] >= similarity * (sizes["all"] - sizes["shared"])
+    Texts are dealt out once, by line; both the signatures and this result read that one shuffle."""
+    texts = lines.select("h1", "line").dropDuplicates(["h1"])
+    placed = line_bands(texts).select("h1", "width", F.explode("bands").alias("bucket"))
+    bucket = Window.partitionBy("bucket")
+    shared = placed.withColumns({"head": F.min("h1").over(bucket), "tail": F.max("h1").over(bucket)}).where("head <> tail")
+    return texts.join(shared.groupBy("h1").agg(F.collect_list(F.struct("bucket", "width", "head")).alias("places")), "h1")
 
-    short = _is_short(F.col("units_a")) & _is_short(F.col("units_b"))
-    return both.where(alike(SHINGLE_CHARS) | (short & alike(SHORT_SHINGLE))).select("a", "b")
+
+def shingle_bits(texts: DataFrame) -> DataFrame:
+    """(h1, width, n, bits): a bitmap with one bit set for each shingle of a line, which bounds how alike two lines can be."""
+
+    def word(w: int) -> Column:
+        bits = [F.when(F.col(f"s{k}").bitwiseAND(F.lit(WORDS - 1)) == w, F.expr(f"shiftleft(1L, shiftright(s{k}, 8) & 63)")).otherwise(F.lit(0).cast("long"))
+                for k in range(RUN)]
+        return F.bit_or(reduce(Column.bitwiseOR, bits)).alias(f"w{w}")
+
+    rows = shingle_runs(texts).groupBy("h1", "width").agg(F.max("n").alias("n"), *map(word, range(WORDS)))
+    return rows.select("h1", "width", "n", F.struct(*[f"w{w}" for w in range(WORDS)]).alias("bits"))
+
+
+def verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b, width) whose lines are similar enough by their exact sets of shingles of that width.
+
+    Similar sets differ in at most (1 - s) / s of the smaller one, and so do their bitmaps; only pairs within that bound need their texts."""
+    for side in "ab":
+        pairs = pairs.join(bits.select(F.col("h1").alias(side), "width", F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), [side, "width"])
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"bits_a.w{w}").bitwiseXOR(F.col(f"bits_b.w{w}"))) for w in range(WORDS)])
+    close = pairs.where(apart * similarity <= (1 - similarity) * F.least("n_a", "n_b") + 1e-6).select("a", "b", "width")
+    for side in "ab":
+        close = close.join(texts.select(F.col("h1").alias(side), F.col("line").alias(f"line_{side}")), side)
+    sets = F.struct(*[_shingle_set(F.encode(f"line_{side}", "UTF-16BE"), F.col("width")).alias(side) for side in "ab"])
+    # A lambda's argument is worked out once, however often it is used.
+    alike = F.transform(F.array(sets), lambda s: F.size(F.array_intersect(s["a"], s["b"])) * (1 + similarity)
+                        >= similarity * (F.size(s["a"]) + F.size(s["b"])) - 1e-6)[0]
+    return close.where(alike).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, root) that joins near copies among distinct lines; see ``connected_components``."""
-    # Dealt out once by bucket, for finding the shared buckets and for their members.
-    placed = line_bands(lines).select("line", F.explode("bands").alias("bucket")).repartition("bucket")
-    shared = placed.groupBy("bucket").agg(F.min("line").alias("head"), F.max("line").alias("last")).where("head <> last").drop("last")
-    members = durable(placed.join(shared, "bucket"))
-    wanted = members.select(F.col("line").alias("h1")).distinct()
-    texts = durable(lines.select("h1", F.encode("line", "UTF-16BE").alias("units")).join(wanted, "h1", "left_semi").dropDuplicates(["h1"]))
-    first = durable(verified(members.where("line <> head").select(F.col("line").alias("a"), F.col("head").alias("b")).distinct(),
-                             texts, similarity))
+    found = durable(candidate_lines(lines))
+    texts = found.select("h1", "line")
+    bits = durable(shingle_bits(texts))
+    members = found.select(F.col("h1").alias("line"), F.explode("places").alias("place")).select("line", "place.*")
+    first = durable(verified(members.where("line <> head").select(F.col("line").alias("a"), F.col("head").alias("b"), "width").distinct(),
+                             texts, bits, similarity))
     roots = connected_components(first)
 
     def rooted(rows: DataFrame, col: str, name: str) -> DataFrame:
@@ -105,10 +139,10 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
                 .withColumn(name, F.coalesce("found", col)).drop("found"))
 
     inside = rooted(rooted(members, "line", "root"), "head", "head_root")
-    strays = inside.where("root <> head_root").select("bucket", F.col("line").alias("a"), F.col("root").alias("root_a"))
+    strays = inside.where("root <> head_root").select("bucket", "width", F.col("line").alias("a"), F.col("root").alias("root_a"))
     rest = inside.where("line <> head").select("bucket", F.col("line").alias("b"), F.col("root").alias("root_b"), (F.col("root") != F.col("head_root")).alias("stray"))
-    more = strays.join(rest, "bucket").where("root_a <> root_b AND (NOT stray OR a < b)").select("a", "b").distinct()
-    return connected_components(first.unionByName(verified(more, texts, similarity)))
+    more = strays.join(rest, "bucket").where("root_a <> root_b AND (NOT stray OR a < b)").select("a", "b", "width").distinct()
+    return connected_components(first.unionByName(verified(more, texts, bits, similarity)))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -128,7 +162,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     own = F.coalesce(F.col(id_col).cast("long"), F.lit(MAX_LONG))
     all_lines = F.split(text_col, "\n")
     left = F.array_join(F.filter(all_lines, lambda line, i: ~F.array_contains(lost, i)), "\n")
-    return docs.join(cut, own == F.col(owner), "left").withColumns({
+    return docs.join(cut.hint("merge"), own == F.col(owner), "left").withColumns({
         text_col: F.when(F.col(lost).isNull(), F.col(text_col)).otherwise(left),
         "n_lines": F.coalesce(F.size(all_lines), F.lit(0)), "n_removed": F.coalesce(F.size(lost), F.lit(0)),
     }).drop(lost, owner)
