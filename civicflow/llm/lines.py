@@ -117,10 +117,10 @@ def verified(pairs: DataFrame, texts: DataFrame, bits: DataFrame, similarity: fl
     close = pairs.where(apart * similarity <= (1 - similarity) * F.least("n_a", "n_b") + 1e-6).select("a", "b", "width")
     for side in "ab":
         close = close.join(texts.select(F.col("h1").alias(side), F.col("line").alias(f"line_{side}")), side)
-    sets = F.struct(*[_shingle_set(F.encode(f"line_{side}", "UTF-16BE"), F.col("width")).alias(side) for side in "ab"])
     # A lambda's argument is worked out once, however often it is used.
-    alike = F.transform(F.array(sets), lambda s: F.size(F.array_intersect(s["a"], s["b"])) * (1 + similarity)
-                        >= similarity * (F.size(s["a"]) + F.size(s["b"])) - 1e-6)[0]
+    sets = F.transform(F.array(*[F.encode(f"line_{side}", "UTF-16BE") for side in "ab"]), lambda units: _shingle_set(units, F.col("width")))
+    alike = F.transform(F.array(sets), lambda s: F.size(F.array_intersect(s[0], s[1])) * (1 + similarity)
+                        >= similarity * (F.size(s[0]) + F.size(s[1])) - 1e-6)[0]
     return close.where(alike).select("a", "b")
 
 
