@@ -6,7 +6,7 @@ likeliest spelling under a character trigram model counted over the whole corpus
 with term weights learned from labelled documents.
 
 Defined cases: null, empty and letterless texts have no terms and get the lowest score; labels without a document, with a null
-``toxic`` or a null id are ignored; without any usable label of both kinds every score is the prior; repeated rows are scored alike.
+``toxic`` or a null id are ignored; without usable labels of both kinds every score is 0; repeated rows are scored alike.
 """
 
 from __future__ import annotations
