@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 from civicflow.llm import repeats
 
@@ -58,3 +59,15 @@ def test_suffix_order_equals_sorting():
     for _ in range(1500):
         text = [rng.randrange(rng.choice((1, 2, 3, 9))) for _ in range(rng.randrange(14))]
         assert repeats.suffix_order(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_suffix_order_of_a_long_text():
+    """A million symbols, among them a passage many times over, are ordered in seconds."""
+    rng = random.Random(2)
+    passage = [rng.randrange(256) for _ in range(5_000)]
+    text = passage * 100 + [rng.randrange(256) for _ in range(500_000)]
+    began = time.process_time()
+    order = repeats.suffix_order(text, 100)
+    assert time.process_time() - began < 4
+    assert sorted(order) == list(range(len(text)))
+    assert all(text[i:i + 100] <= text[j:j + 100] for i, j in zip(order[::50], order[1::50]))
