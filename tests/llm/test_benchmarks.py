@@ -36,6 +36,20 @@ def test_items_are_found(spark, corpus):
     assert benchmarks.benchmark_matches(corpus(texts).where("false"), bench).count() == 0
 
 
+def test_no_choice_of_documents_decides(spark, corpus):
+    """The same documents under other ids give the same matches with the same cosines."""
+    rng = random.Random(4)
+    items = [" ".join(made_up(rng, 30)) for _ in range(50)]
+    texts = [" ".join(made_up(rng, 30)) + " " + items[k % 50] * (k % 9 == 0) for k in range(5000)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = []
+    for shift in (0, 1_000_000):
+        rows = benchmarks.benchmark_matches(corpus([(k + shift, t) for k, t in enumerate(texts)]), bench).collect()
+        found.append({(r["doc_id"] - shift, r["item_id"]): r["cosine"] for r in rows})
+    assert found[0].keys() == found[1].keys() and len(found[0]) > 500
+    assert all(abs(c - found[1][pair]) < 1e-4 for pair, c in found[0].items())
+
+
 def plain(text):
     """The words of a text with blanks around each, so that a word sequence is a substring."""
     return b" " + b" ".join((text or "").encode().translate(benchmarks._PLAIN).split()) + b" "
