@@ -17,6 +17,11 @@ def test_restores_disguises(model, seen, meant):
     assert toxicity.restore(seen, model) == meant
 
 
+def test_doubled_letters_are_read_like_any_disguise(model):
+    words = ["little", "stuupid", "iddiot", "llooss", "moronn", "aa", "éé", "losser", "stuppidd"]
+    assert [toxicity.restore_doubled(w, model.tolist()) for w in words] == [toxicity.restore(w, model) for w in words]
+
+
 def test_finds_disguises_in_texts(model):
     words = toxicity.Restorer(model).words("You are an i d i o t, a m0ron. A plain day, 12.5 km!")
     assert {"idiot", "moron", "plain", "day"} <= words
