@@ -2,6 +2,7 @@
 
 import random
 
+from civicflow.llm import lines
 from civicflow.llm.lines import dedup_lines
 
 
@@ -59,3 +60,14 @@ def test_odd_rows(corpus):
         (1, None, 0, "x"), (2, "", 0, "x"), (3, "same line", 0, "x"), (3, "same line", 0, "x"), (None, "own line", 1, "x"),
         (4, "x" * 100_000, 0, "x"), (5, "\n\n", 0, "x")], key=str)
     assert dedup_lines(docs.where("false")).count() == 0
+
+
+def test_unlike_lines_of_one_bucket_are_not_compared_in_full(corpus, monkeypatch):
+    """Short lines of few words share buckets without being alike; hardly any pair of them needs its texts."""
+    rng = random.Random(4)
+    words = [a + b for a in "bdklmnrt" for b in ("am", "ilo", "ura", "en")]
+    texts = [" ".join(rng.choice(words) for _ in range(25)) for _ in range(400)]
+    compared, verify = [], lines.verified
+    monkeypatch.setattr(lines, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    dedup_lines(corpus(texts)).count()
+    assert len(compared) == 2 and sum(compared) < len(texts)
