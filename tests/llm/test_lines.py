@@ -71,3 +71,20 @@ def test_unlike_lines_of_one_bucket_are_not_compared_in_full(corpus, monkeypatch
     monkeypatch.setattr(lines, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
     dedup_lines(corpus(texts)).count()
     assert len(compared) == 2 and sum(compared) < len(texts)
+
+
+def test_edited_copies_are_not_compared_pair_by_pair(corpus, monkeypatch):
+    """Copies of one line with many edits each share buckets and much of their text; most pairs of them are ruled out without it."""
+    rng = random.Random(9)
+    base = [f"{a}{b}{a}" for a in ("harb", "light", "stone", "water", "field", "paper", "north") for b in ("our", "ing", "ed", "ly", "ow", "en", "ish")]
+    texts = [" ".join(base)]
+    for _ in range(300):
+        words = list(base)
+        for i in rng.sample(range(len(words)), rng.randrange(1, 12)):
+            words[i] = "".join(rng.choice("abcdefghijklmnop") for _ in range(8))
+        texts.append(" ".join(words))
+    compared, verify = [], lines.verified
+    monkeypatch.setattr(lines, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    got = {r["doc_id"]: r["text"] for r in dedup_lines(corpus(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == expected(texts)
+    assert sum(compared) < 4 * len(texts), compared
