@@ -1,6 +1,7 @@
 """Disguised words are restored, and labels are predicted on held-out documents.  All insults are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.llm import queries, toxicity
 
@@ -54,3 +55,14 @@ def test_held_out_labels(spark, sf001):
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     held = [(labels[r["doc_id"]], r["predicted"]) for r in queries.toxicity_scores(spark, sf001).collect() if r["held_out"] and r["doc_id"] in labels]
     assert sum(a == b for a, b in held) >= 0.85 * len(held)
+
+
+def test_threshold_counts_every_labelled_document(spark):
+    """Most scores are far apart, and only a few documents of 60,000 decide where the threshold lies between them."""
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    toxic = (ids.doc_id % 2 == 0)
+    odd = ids.doc_id.isin(20_000, 30_002, 40_004)
+    own = F.when(odd, 0.4).when(toxic, 0.8).otherwise(0.2)
+    scores = ids.select("doc_id", own.alias("if_toxic"), own.alias("if_clean"))
+    labels = ids.select("doc_id", toxic.cast("int").alias("toxic"))
+    assert toxicity.fit_threshold(scores, labels, "doc_id") == pytest.approx(0.3)
