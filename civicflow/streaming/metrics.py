@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.functions.series import SERIES_KEYS, is_counter
 from civicflow.operators.series import RANGE_SECONDS, STEP_SECONDS, counter_rate_from, rate_from_stats
 from civicflow.schemas import METRIC_SAMPLE_SCHEMA
+from civicflow.session import stream_settings
 
 log = logging.getLogger(__name__)
 
@@ -125,4 +126,5 @@ def start_sample_dedup(spark, landing_dir: str, sink_dir: str, checkpoint: str,
     """Append every sample identity once to ``sink_dir``, when it can't change any more."""
     kept = dedup_stream(read_samples(spark, landing_dir, files_per_batch), lateness)
     w = kept.writeStream.outputMode("append").format("parquet").option("path", sink_dir).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 seconds")).start()
+    with stream_settings(spark):
+        return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="15 seconds")).start()
