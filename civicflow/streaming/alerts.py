@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from civicflow.operators.alerts import PROVISIONED_RULES, SERIES, rule_rows
+from civicflow.session import stream_settings
 from civicflow.streaming.metrics import LATENESS, closed_ranges, read_samples
 
 MINUTE = 60_000_000
@@ -90,12 +91,8 @@ def alert_state_stream(samples: DataFrame, first_minute: int, rules=PROVISIONED_
 def start_alert_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, first_minute: int, files_per_batch: int = 1,
                        available_now: bool = True, rules=PROVISIONED_RULES, lateness: str = LATENESS) -> StreamingQuery:
     """Append the states of each minute to ``out_dir`` as it closes.  Timers need the RocksDB state store; only this query gets it."""
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with stream_settings(spark, **{"spark.sql.streaming.stateStore.providerClass": rocksdb}):
         states = alert_state_stream(read_samples(spark, landing_dir, files_per_batch), first_minute, rules, lateness)
         w = states.writeStream.outputMode("append").format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
         return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
-    finally:
-        spark.conf.set(provider, before)
