@@ -71,7 +71,8 @@ def start_rate_stream(spark, landing_dir: str, out_dir: str, checkpoint: str, fi
     w = (rates.writeStream.outputMode("append").format("parquet")
          .option("path", out_dir).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with stream_settings(spark):
+        return w.start()
 
 
 def await_counting_late(query: StreamingQuery, every_seconds: int = 5) -> int:

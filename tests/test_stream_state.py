@@ -11,7 +11,7 @@ from civicflow.streaming import alerts, metrics
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("start", [metrics.start_sample_dedup, alerts.start_alert_stream])
+@pytest.mark.parametrize("start", [metrics.start_sample_dedup, metrics.start_rate_stream, alerts.start_alert_stream])
 def test_state_has_no_more_parts_than_cores(spark, tmp_path, start):
     rows = [("process_cpu_seconds_total", ("j", "a", *[None] * 6), T0, 1.0, T0)]      # made up
     spark.createDataFrame(rows, METRIC_SAMPLE_SCHEMA).write.parquet(str(tmp_path / "in" / "0"))
